@@ -168,7 +168,7 @@ FEATURE_COLUMNS = [
 ]
 
 
-def _finish(partials: dict[str, DataFrame], key_map: DataFrame) -> DataFrame:
+def finish_blocks(partials: dict[str, DataFrame], key_map: DataFrame) -> DataFrame:
     """Union the blocks' per-id partials, map ids to keys, aggregate once by key."""
     frames = []
     for block, df in partials.items():
@@ -201,17 +201,17 @@ def _finish(partials: dict[str, DataFrame], key_map: DataFrame) -> DataFrame:
 
 def attendance_features(students: DataFrame, lessons: DataFrame, attendance: DataFrame) -> DataFrame:
     """Per ``(ra, year)``: records, share present, share absent."""
-    return _finish({"attendance": attendance_partials(attendance, lessons)}, entity_key_map(students))
+    return finish_blocks({"attendance": attendance_partials(attendance, lessons)}, entity_key_map(students))
 
 
 def phase_grade_features(students: DataFrame, grades: DataFrame, class_history: DataFrame) -> DataFrame:
     """Per ``(ra, year)``: mean phase grade, total absences, total lessons."""
-    return _finish({"phase": phase_grade_partials(grades, class_history)}, entity_key_map(students))
+    return finish_blocks({"phase": phase_grade_partials(grades, class_history)}, entity_key_map(students))
 
 
 def transcript_features(students: DataFrame, transcript: DataFrame) -> DataFrame:
     """Per ``(ra, year)``: mean final grade, mean yearly absences, distinct subjects."""
-    return _finish({"transcript": transcript_partials(transcript)}, entity_key_map(students))
+    return finish_blocks({"transcript": transcript_partials(transcript)}, entity_key_map(students))
 
 
 def relational_features(students: DataFrame, lessons: DataFrame, attendance: DataFrame,
@@ -222,7 +222,7 @@ def relational_features(students: DataFrame, lessons: DataFrame, attendance: Dat
         "phase": phase_grade_partials(grades, class_history),
         "transcript": transcript_partials(transcript),
     }
-    return _finish(partials, entity_key_map(students)).select(*K, *FEATURE_COLUMNS)
+    return finish_blocks(partials, entity_key_map(students)).select(*K, *FEATURE_COLUMNS)
 
 
 def enrich_panel(silver: DataFrame, features: DataFrame) -> DataFrame:
