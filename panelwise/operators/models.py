@@ -180,7 +180,7 @@ def train_logistic(train: DataFrame, numeric=None, categorical=None, label: str
     n = data.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0, maxIter=max_iter,
-                            standardization=False, fitIntercept=True, tol=1e-10)
+                            standardization=False, fitIntercept=True, tol=1e-9)
     model = Pipeline(stages=encoding_stages(pre) + [lr]).fit(data)
     return FittedModel(pre, model, feature_names(model, pre))
 
