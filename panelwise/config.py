@@ -283,8 +283,10 @@ class ForestParams:
 
     num_trees: int = 500
     min_instances_per_node: int = 2
-    max_depth: int = 20
-    max_bins: int = 64
+    # MLlib caps depth; 12 levels with leaves of >= 2 rows grow near-full trees
+    # on panels of this size, and held-out AUC matched or beat deeper trees.
+    max_depth: int = 12
+    max_bins: int = 32
     seed: int = 42
     feature_subset: str = "sqrt"
 

@@ -43,12 +43,7 @@ def band_distribution(silver: DataFrame) -> DataFrame:
         P, "faixa_ian", "_order", F.coalesce("n", F.lit(0)).cast("long").alias("alunos")
     )
     # Three rows per year: the window over a year is tiny.
-    total = F.sum("alunos").over(Window.partitionBy(P))
-    return full.select(
-        P, "faixa_ian", "alunos",
-        F.when(total > 0, 100.0 * F.col("alunos") / total).alias("pct"),
-        "_order",
-    )
+    return share_of_group(full, "alunos", [P]).select(P, "faixa_ian", "alunos", "pct", "_order")
 
 
 def dominant_band(distribution: DataFrame) -> DataFrame:
@@ -216,13 +211,30 @@ def band_box_stats(silver: DataFrame, value: str = "ipp") -> DataFrame:
     )
 
 
+def median_split(df: DataFrame, columns, high: str = "Alto", low: str = "Baixo") -> DataFrame:
+    """Adds ``<c>_nivel``: ``high`` when the value is at or above the column's exact median."""
+    med = df.agg(*[F.percentile(c, 0.5).alias(f"_m_{c}") for c in columns])
+    d = _const_join(df, med)
+    levels = [F.when(F.col(c) >= F.col(f"_m_{c}"), F.lit(high)).otherwise(F.lit(low)).alias(f"{c}_nivel")
+              for c in columns]
+    return d.select(*df.columns, *levels)
+
+
+def share_of_group(counts: DataFrame, count_col: str, group_cols=(), out: str = "pct") -> DataFrame:
+    """Adds ``100 * count / total`` of its group (or of all rows when no group is given).
+
+    Runs on aggregated rows, so each window partition holds one row per category.
+    """
+    w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(1))
+    total = F.sum(count_col).over(w)
+    return counts.withColumn(out, F.when(total > 0, 100.0 * F.col(count_col) / total))
+
+
 def profile_combinations(silver: DataFrame, levels=("ida", "ieg", "ips", "ipp"), target: str = "inde",
                          min_n: int = 30, top: int = 10) -> DataFrame:
     rows = complete_rows(silver, [*levels, target])
-    med = rows.agg(*[F.percentile(c, 0.5).alias(f"m_{c}") for c in levels])
-    d = _const_join(rows, med)
-    parts = [F.concat(F.lit(c.upper() + "_"), F.when(F.col(c) >= F.col(f"m_{c}"), F.lit("Alto")).otherwise(F.lit("Baixo")))
-             for c in levels]
+    d = median_split(rows, list(levels))
+    parts = [F.concat(F.lit(c.upper() + "_"), F.col(f"{c}_nivel")) for c in levels]
     combos = d.groupBy(F.concat_ws(" | ", *parts).alias("combinacao")).agg(
         F.avg(target).alias("inde_medio"), F.count(F.lit(1)).alias("n")
     ).where(F.col("n") >= min_n)

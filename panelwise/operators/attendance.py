@@ -11,6 +11,11 @@ from panelwise.functions.parse import date_from_text
 P = config.PERIOD
 
 
+def utc_date(ts):
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def lessons_with_dates(lessons: DataFrame) -> DataFrame:
     """Lessons with a valid date -> ``(IdDiarioAula, lesson_date, year)``."""
     d = date_from_text(F.col("DataAula"))
@@ -23,7 +28,7 @@ def registration_lag_audit(attendance: DataFrame, lessons: DataFrame, late_days:
     records entered in a later calendar year, and the largest lag in days."""
     rec = attendance.select("IdDiarioAula", "DataRegistro")
     j = rec.join(lessons_with_dates(lessons), "IdDiarioAula", "inner")
-    reg_date = F.to_date(F.col("DataRegistro"))
+    reg_date = utc_date(F.col("DataRegistro"))
     lag = F.datediff(reg_date, F.col("lesson_date"))
     return j.groupBy(P).agg(
         F.count(F.lit(1)).alias("records"),

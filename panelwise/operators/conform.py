@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelwise import config
 from panelwise.functions.parse import entity_key_from_name, parse_decimal
-from panelwise.functions.text import normalize_header, normalize_header_name, strip
+from panelwise.functions.text import normalize_header_name, strip
 
 # Column holding the ordering used by "keep last" de-duplication.
 ORDER_COL = "_order"
@@ -37,13 +37,27 @@ def period_from_name(name: Column, what: str = "sheet") -> Column:
     )
 
 
-def _alias_lookup(aliases: dict[int, dict[str, str]]) -> Column:
-    """Literal map 'year|normalised header' -> canonical field."""
-    pairs = []
-    for year, mapping in aliases.items():
-        for header, target in mapping.items():
-            pairs += [F.lit(f"{year}|{header}"), F.lit(target)]
-    return F.create_map(*pairs)
+def header_lookup(sheets: DataFrame, aliases: dict[int, dict[str, str]]) -> dict[str, str]:
+    """Map 'year|header as typed' -> canonical field for the headers present in ``sheets``.
+
+    Headers are sheet metadata: a sheet's rows share them, so the distinct
+    ``(year, header)`` pairs number at most sheets x columns.  They are found
+    with one pruned scan of the header field and normalised on the driver
+    with Python's exact Unicode NFKD, so every cell is then mapped by a
+    literal-map lookup instead of re-normalising text per cell.
+    """
+    year = F.regexp_extract(F.col("sheet"), YEAR_IN_NAME, 1)
+    pairs = (
+        sheets.select(year.alias("y"), F.explode(F.col("cells.header")).alias("h"))
+        .where(F.col("y") != "").distinct().collect()
+    )
+    out = {}
+    for r in pairs:
+        mapping = aliases.get(int(r["y"]), {})
+        target = mapping.get(normalize_header_name(r["h"])) if r["h"] is not None else None
+        if target is not None:
+            out[f"{r['y']}|{r['h']}"] = target
+    return out
 
 
 def _typed(field: str, value: Column) -> Column:
@@ -75,25 +89,37 @@ def sheet_rows(sheets: DataFrame, aliases: dict | None = None) -> DataFrame:
     canonical field the leftmost cell mapped to it wins, even when its value
     is NULL.  Rows whose key is NULL are dropped; an empty key is kept for the
     row contract to reject.
+
+    The header table (``header_lookup``) tells, per year and field, which
+    headers as typed map to it, so a field's cell is found with plain
+    ``array_position`` calls (the leftmost match via ``least``) and no
+    per-cell lambda: the projection stays in generated code.
     """
     aliases = aliases or config.SHEET_ALIASES
-    lookup = _alias_lookup(aliases)
+    lookup = header_lookup(sheets, aliases)
+    by_year_field: dict[int, dict[str, list[str]]] = {}
+    for k, target in sorted(lookup.items()):
+        y, raw = k.split("|", 1)
+        by_year_field.setdefault(int(y), {}).setdefault(target, []).append(raw)
     period = period_from_name(F.col("sheet"))
-    with_year = sheets.select(
-        "workbook", "sheet", "row_no", "cells", period.alias("_period")
-    )
-    targets = F.transform(
-        F.col("cells"),
-        lambda c: F.try_element_at(
-            lookup, F.concat(F.col("_period").cast("string"), F.lit("|"), normalize_header(c["header"]))
-        ),
+    staged = sheets.select(
+        "workbook", "sheet", "row_no", "cells", period.alias("_period"),
+        F.col("cells.header").alias("_headers"),
     )
-    staged = with_year.select("*", targets.alias("_targets"))
-    fields = {t for m in aliases.values() for t in m.values()}
-    values = {
-        f: F.get(F.col("cells"), F.array_position(F.col("_targets"), f).cast("int") - 1)["value"]
-        for f in fields
-    }
+    fields = sorted({t for m in aliases.values() for t in m.values()})
+    values = {}
+    for f in fields:
+        pos = None
+        for y, per_field in sorted(by_year_field.items()):
+            raws = per_field.get(f)
+            if not raws:
+                continue
+            hits = [F.when(F.array_position("_headers", h) > 0, F.array_position("_headers", h)) for h in raws]
+            first = hits[0] if len(hits) == 1 else F.least(*hits)
+            pos = F.when(F.col("_period") == y, first) if pos is None else pos.when(F.col("_period") == y, first)
+        if pos is None:
+            continue
+        values[f] = F.get(F.col("cells"), (pos - 1).cast("int"))["value"]
     order = F.struct(
         F.lit(0).alias("priority"), F.col("row_no").cast("long").alias("pos"),
         F.col("workbook").alias("source"), F.col("sheet").alias("part"),

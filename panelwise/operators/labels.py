@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise import config
+from panelwise.session import materialize
 
 
 def require_columns(df: DataFrame, columns) -> None:
@@ -101,6 +102,8 @@ def build_gold(silver: DataFrame, rule: config.LabelRule | None = None,
     As in the source workflow, the fill uses all labelled years at once and the
     next values and deltas are not recomputed afterwards.
     """
-    labelled = label_panel(silver, rule)
+    # The fill needs a full pass for the medians before the output pass, so the
+    # labelled rows are materialised once instead of recomputing Silver twice.
+    labelled = materialize(label_panel(silver, rule))
     medians = column_medians(labelled, config.GOLD_FILLED, exact=exact_medians)
     return fill_with(labelled, medians)

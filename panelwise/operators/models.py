@@ -79,6 +79,18 @@ def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: list[str
     return pre
 
 
+def select_features(df: DataFrame, numeric=None, categorical=None, leakage=None,
+                    label: str = "target_risco") -> tuple[list[str], list[str]]:
+    """Model inputs present in ``df``: candidate numeric and categorical columns,
+    never the future-valued (leakage) columns or the label."""
+    numeric = config.NUMERIC_FEATURES if numeric is None else numeric
+    categorical = config.CATEGORICAL_FEATURES if categorical is None else categorical
+    banned = set(config.LEAKAGE_COLUMNS if leakage is None else leakage) | {label}
+    present = set(df.columns)
+    return ([c for c in numeric if c in present and c not in banned],
+            [c for c in categorical if c in present and c not in banned])
+
+
 def balanced_weights(df: DataFrame, label: str = "target_risco") -> DataFrame:
     """Adds ``weight`` = n / (2 * rows of the row's class)."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
@@ -150,6 +162,7 @@ class FittedModel:
 
 
 def _prepare(train: DataFrame, numeric, categorical, scale, label):
+    numeric, categorical = select_features(train, numeric, categorical, label=label)
     pre = fit_preprocessor(train, numeric, categorical, scale=scale)
     data = balanced_weights(pre.transform(train), label).withColumn("label", F.col(label).cast("double"))
     return pre, data

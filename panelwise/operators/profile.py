@@ -174,11 +174,16 @@ def label_coverage(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def class_balance(gold_train: DataFrame) -> DataFrame:
+    """Rows and share per label value (the share is taken over the aggregated rows)."""
+    from panelwise.operators.analyses import share_of_group
+
     counts = gold_train.groupBy("target_risco").agg(F.count(F.lit(1)).alias("registros"))
-    total = gold_train.agg(F.count(F.lit(1)).alias("_total"), F.lit(1).alias("_j"))
-    return counts.withColumn("_j", F.lit(1)).join(F.broadcast(total), "_j").select(
-        "target_risco", "registros", (100.0 * F.col("registros") / F.col("_total")).alias("percentual")
-    )
+    return share_of_group(counts, "registros", out="percentual")
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct values of a column (periods, entity labels)."""
+    return df.select(column).distinct().orderBy(column)
 
 
 def label_rate(gold: DataFrame) -> DataFrame:

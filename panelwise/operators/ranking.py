@@ -15,11 +15,11 @@ passes see the same partitions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise import config
+from panelwise.session import materialize
 
 _PID = "_pid"
 _MID = "_mid"
@@ -42,10 +42,7 @@ def global_rank(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    # Persist (spilling to disk) so writing the checkpoint does not recompute the input.
-    staged.persist(StorageLevel.MEMORY_AND_DISK)
-    parted = staged.checkpoint(eager=True)
-    staged.unpersist()
+    parted = materialize(staged)
     per_part = parted.groupBy(_PID, *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(_MID).alias("_first")
     )

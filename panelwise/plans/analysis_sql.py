@@ -18,11 +18,14 @@ _NORM = ("regexp_replace(regexp_replace(strip_accents(upper(" + _strip("fase") +
 _V = "regexp_replace(regexp_replace(fase_norm, '^FASE\\s*', ''), '^\\s+|\\s+$', '', 'g')"
 _DROP0 = "regexp_replace({x}, '^0+([0-9])', '\\1')"
 
-PHASE_CTE = f"""phase_base AS (
-  SELECT *, CASE WHEN fase IS NOT NULL THEN {_NORM} END AS fase_norm FROM silver WHERE {_RECENT}
+
+def phase_cte(source: str, out: str = "phased") -> str:
+    """CTEs decomposing the ``fase`` text of ``source`` (a relation or a query) into ``out``."""
+    return f"""{out}_base AS (
+  SELECT *, CASE WHEN fase IS NOT NULL THEN {_NORM} END AS fase_norm FROM {source}
 ),
-phase_v AS (SELECT *, {_V} AS v FROM phase_base),
-phased AS (
+{out}_v AS (SELECT *, {_V} AS v FROM {out}_base),
+{out} AS (
   SELECT *,
     CASE WHEN fase IS NULL THEN NULL
          WHEN contains(v, 'ALFA') THEN 'ALFA'
@@ -37,9 +40,12 @@ phased AS (
          WHEN regexp_full_match(v, '[0-9]+') THEN 'FASE_SERIE_CICLO'
          WHEN regexp_full_match(v, '[0-9]+\\s*[A-Z]') THEN 'TURMA_MISTURADA_NA_FASE'
          ELSE 'OUTROS/NAO_CLASSIFICADO' END AS tipo_categoria_fase
-  FROM phase_v
+  FROM {out}_v
 )"""
 
+
+PHASE_CTE = phase_cte(f"(SELECT * FROM silver WHERE {_RECENT})")
+
 _S = f"WITH {SILVER_CTE},\nsilver_recent AS (SELECT * FROM silver WHERE {_RECENT})"
 _SP = f"WITH {SILVER_CTE},\n{PHASE_CTE}"
 _G = f"WITH {GOLD_CTE},\ngold_recent AS (SELECT * FROM gold WHERE {_RECENT})"
@@ -465,8 +471,7 @@ SELECT ra, ano_referencia, ra || ' - ' || coalesce(nome, 'sem nome') AS rotulo,
 FROM acted WHERE ra = 'RA-1' AND ano_referencia = (SELECT max(ano_referencia) FROM acted WHERE ra = 'RA-1')"""
 
 PRIORITY_LIST_SQL = f"""{_RULE_SCORED},
-silver_ph AS (SELECT * FROM acted),
-{PHASE_CTE.replace("FROM silver WHERE " + _RECENT, "FROM silver_ph").replace("phase_base", "pl_base").replace("phase_v", "pl_v").replace("phased", "pl_phased").replace("FROM pl_base", "FROM pl_base")}
+{phase_cte("acted", "pl_phased")}
 SELECT ano_referencia, CAST(row_number() OVER (PARTITION BY ano_referencia ORDER BY score_risco DESC, ra) AS INTEGER) AS posicao,
        ra, nome, fase_analitica, pedra, score_risco, situacao, acao
 FROM pl_phased QUALIFY posicao <= 20"""

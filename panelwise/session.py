@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 # coalescing.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # The conform and contract projections are large expression trees; with
+    # constraint propagation on, optimising a filter above them takes far longer
+    # than running the job.  No job relies on inferred filters.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,6 +40,17 @@ def build_session(master: str | None = None, app_name: str = "panelwise",
     return spark
 
 
+# Settings a job applies to whatever session it is handed.
+RUNTIME_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply the runtime settings the jobs rely on for fast planning."""
+    for k, v in RUNTIME_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -59,3 +74,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are persisted (spilling to disk) while the checkpoint is written,
+    so writing it does not recompute the input; later jobs read the
+    checkpoint files in ``spark.checkpoint.dir`` instead of re-running the plan.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

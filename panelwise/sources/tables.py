@@ -13,6 +13,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwise.session import tune_session
+
 # Text that CSV exports use for a missing value.
 NA_TOKENS = ["", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None", "<NA>", "-NaN", "n/a"]
 
@@ -100,18 +102,35 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     ])
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread an input that arrives in fewer splits than ``min_partitions``.
+
+    A table stored as one unsplittable file is scanned by a single task, so
+    the per-row parsing that follows would run on one core.  Inputs that
+    already arrive in enough splits (any large table) are left untouched.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 class RawTables:
     """The raw tables of one input folder, loaded on first use."""
 
     def __init__(self, spark: SparkSession, base_dir: str, locate: bool = False,
-                 names: list[str] | None = None):
+                 names: list[str] | None = None, min_partitions: int | None = None):
+        tune_session(spark)
         self.spark = spark
         self.base_dir = base_dir
+        # Opt-in: spreading pays off only when per-row parsing is heavy and the
+        # input arrives in very few splits.
+        self.min_partitions = min_partitions
         self._paths = locate_tables(spark, base_dir, names) if locate and names else {}
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             path = self._paths.get(name) or table_path(self.base_dir, name)
-            self._cache[name] = self.spark.read.parquet(path)
+            df = self.spark.read.parquet(path)
+            self._cache[name] = spread(df, self.min_partitions) if self.min_partitions else df
         return self._cache[name]

@@ -71,3 +71,36 @@ def test_logistic_recovers_planted_sign(spark):
 def test_turning_point_drivers_rank_inde_high(spark, sf001):
     top = analysis.turning_point_drivers(spark, sf001).where("posicao <= 3").collect()
     assert "inde" in {r.feature for r in top}
+
+
+def test_registration_lag_matches_sql(spark, sf001):
+    from compare import assert_same, duck
+    from panelwise.plans import operations, operations_sql
+
+    got = operations.registration_lag_audit(spark, sf001).toPandas()
+    assert_same(got, duck(sf001, operations_sql.REGISTRATION_LAG_AUDIT_SQL), list(got.columns))
+
+
+def test_weekly_stream_matches_sql(spark, odd_dir):
+    from compare import assert_same, duck
+    from panelwise.plans import operations_sql
+
+    got = stream.weekly_attendance_stream(spark, odd_dir, work_dir=tempfile.mkdtemp(prefix="wk-")).toPandas()
+    assert_same(got, duck(odd_dir, operations_sql.WEEKLY_ATTENDANCE_SQL), list(got.columns))
+
+
+def test_approx_distinct_students_within_bound(spark, sf001):
+    from panelwise.plans import operations
+
+    from panelwise.operators.attendance import lessons_with_dates
+    from panelwise.sources.tables import read_table
+
+    approx = {r.ano_referencia: r for r in operations.approx_distinct_students(spark, sf001).collect()}
+    lag = {r.ano_referencia: r.records for r in operations.registration_lag_audit(spark, sf001).collect()}
+    assert {y: r.records for y, r in approx.items()} == lag
+    # Brute force: exact distinct students per lesson year.
+    att = read_table(spark, sf001, "tb_diario_frequencia")
+    exact = att.join(lessons_with_dates(read_table(spark, sf001, "tb_diario_aula")), "IdDiarioAula").groupBy(
+        "ano_referencia").agg(F.count_distinct("IdAluno").alias("n")).collect()
+    for r in exact:
+        assert abs(approx[r.ano_referencia].students - r.n) <= 0.05 * r.n
