@@ -227,4 +227,5 @@ def relational_features(students: DataFrame, lessons: DataFrame, attendance: Dat
 
 def enrich_panel(silver: DataFrame, features: DataFrame) -> DataFrame:
     """Silver left-joined to the features; one output row per Silver row."""
-    return silver.join(features, K, "left")
+    extra = [c for c in features.columns if c not in K]
+    return silver.join(features, K, "left").select(*silver.columns, *extra)

@@ -209,13 +209,14 @@ def logistic_coefficients(fitted: FittedModel) -> list[tuple[str, float]]:
 
 
 def regression_importance(df: DataFrame, features: list[str], target: str, num_trees: int = 300,
-                          seed: int = 42, max_depth: int = 20) -> list[tuple[str, float]]:
+                          seed: int = 42, max_depth: int = 12) -> list[tuple[str, float]]:
     """Impurity importances of a regression forest (all features tried at each split)."""
     pre = fit_preprocessor(df, features, [], scale=False)
     data = pre.transform(df).withColumn("label", F.col(target).cast("double"))
     assembler = VectorAssembler(inputCols=[f"num_{c}" for c in pre.numeric], outputCol="features")
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, seed=seed,
-                               featureSubsetStrategy="all", maxDepth=max_depth, maxBins=64)
+                               featureSubsetStrategy="all", maxDepth=max_depth, maxBins=32,
+                               minInstancesPerNode=1, maxMemoryInMB=1024)
     model = Pipeline(stages=[assembler, rf]).fit(data)
     imp = model.stages[-1].featureImportances.toArray()
     return list(zip(pre.numeric, [float(x) for x in imp]))

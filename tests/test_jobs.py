@@ -104,3 +104,18 @@ def test_approx_distinct_students_within_bound(spark, sf001):
         "ano_referencia").agg(F.count_distinct("IdAluno").alias("n")).collect()
     for r in exact:
         assert abs(approx[r.ano_referencia].students - r.n) <= 0.05 * r.n
+
+
+def test_publish_silver_rerun_gives_same_tables(spark, sf001):
+    out = tempfile.mkdtemp(prefix="layers-")
+    first = refresh.publish_silver(spark, sf001, out)
+    a = spark.read.parquet(first["silver"]).toPandas()
+    q1 = spark.read.parquet(first["quarantine"]).count()
+    again = refresh.publish_silver(spark, sf001, out)
+    b = spark.read.parquet(again["silver"]).toPandas()
+    cols = config.CANONICAL_COLUMNS
+    assert rows_of(a, cols) == rows_of(b, cols)
+    assert spark.read.parquet(again["quarantine"]).count() == q1
+    assert any(name.startswith("ano_referencia=") for name in os.listdir(first["silver"]))
+    silver = ingest.build_silver_panel(spark, sf001).toPandas()
+    assert rows_of(silver, cols) == rows_of(b, cols)
