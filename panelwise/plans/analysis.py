@@ -211,4 +211,5 @@ def turning_point_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = silver_recent(spark, base_dir).where(F.col("ipv").isNotNull())
     feats = ["ida", "ieg", "iaa", "ips", "ipp", "ian", "defasagem", "inde"]
     imp = regression_importance(rows, feats, "ipv", num_trees=300, seed=42)
-    return analyses.ranked_importances(spark, imp, "feature", "importancia")
+    return analyses.ranked_importances(spark, imp, "feature", "importancia").select(
+        "feature", "importancia", "posicao")

@@ -119,3 +119,22 @@ def test_publish_silver_rerun_gives_same_tables(spark, sf001):
     assert any(name.startswith("ano_referencia=") for name in os.listdir(first["silver"]))
     silver = ingest.build_silver_panel(spark, sf001).toPandas()
     assert rows_of(silver, cols) == rows_of(b, cols)
+
+
+def test_model_jobs_meet_their_guarantees(spark, sf001):
+    from panelwise.plans import modelling
+
+    metrics = {r.model: r for r in modelling.train_evaluate_risk_models(spark, sf001).collect()}
+    assert set(metrics) == {"logistic", "random_forest"}
+    for r in metrics.values():
+        for v in (r.accuracy, r.precision, r.recall, r.f1, r.roc_auc, r.pr_auc):
+            assert 0.0 <= v <= 1.0
+    assert metrics["random_forest"].roc_auc >= 0.70
+    scored = modelling.refit_and_score(spark, sf001)
+    means = {r.target_risco: r.m for r in scored.where("target_risco IS NOT NULL").groupBy("target_risco").agg(
+        F.avg("score_risco").alias("m")).collect()}
+    assert means[1] > means[0]
+    assert scored.where("score_risco < 0 OR score_risco > 1").count() == 0
+    assert scored.select("threshold_modelo").distinct().count() == 1
+    top5 = {r.feature for r in modelling.feature_importance(spark, sf001).where("posicao <= 5").collect()}
+    assert "ieg" in top5
