@@ -165,8 +165,7 @@ def legacy_rows(legacy: DataFrame, aliases: dict | None = None,
     return stacked
 
 
-def keep_last(rows: DataFrame, key=config.KEY, order_col: str = ORDER_COL,
-              carry: list[str] | None = None) -> DataFrame:
+def keep_last(rows: DataFrame, key=config.KEY, order_col: str = ORDER_COL) -> DataFrame:
     """One row per key: the row with the greatest ``order_col`` (file order).
 
     ``max_by`` is a partial aggregate, so the work is combined map-side.
