@@ -106,3 +106,14 @@ def tier_action(tier: Column) -> Column:
 def entity_label(entity: Column, name: Column) -> Column:
     """'<key> - <name>', with 'sem nome' for a missing name."""
     return F.concat_ws(" - ", entity, F.coalesce(name, F.lit("sem nome")))
+
+
+def as_percent(share: Column, places: int = 1) -> Column:
+    """A 0-1 share as text like '40.0%' (half-even rounding of the last digit)."""
+    return F.concat(F.format_number(F.bround(share * 100.0, places), places), F.lit("%"))
+
+
+def signed(value: Column, places: int = 1) -> Column:
+    """A number as text with an explicit sign, like '+0.5' or '-1.2'."""
+    r = F.bround(value, places)
+    return F.concat(F.when(r > 0, F.lit("+")).otherwise(F.lit("")), F.format_number(r, places))

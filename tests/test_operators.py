@@ -251,3 +251,11 @@ def test_correlations_guard_constant_columns(spark):
     r = {(x.x, x.y): x.r for x in analyses.indicator_correlations(df).collect()}
     assert r[("ieg", "ipv")] is None and r[("ieg", "ieg")] == 1.0
     assert r[("ieg", "ida")] == pytest.approx(r[("ida", "ieg")])
+
+
+def test_measure_formatting(spark):
+    from panelwise.functions.categories import as_percent, signed
+
+    df = spark.createDataFrame([(0.4, 0.5), (0.1234, -1.25), (1.0, 0.0)], "share double, delta double")
+    got = [(r.p, r.s) for r in df.select(as_percent(F.col("share")).alias("p"), signed(F.col("delta")).alias("s")).collect()]
+    assert got == [("40.0%", "+0.5"), ("12.3%", "-1.2"), ("100.0%", "0.0")]
