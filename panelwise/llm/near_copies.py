@@ -10,8 +10,9 @@ drops distant ones; full shingle sets confirm the rest.
 
 Groups may be huge, so pairs inside a group are never listed.  Equal sets
 collapse to one representative first.  Every band bucket then links its members
-to one centre only.  Just buckets that still hold several components are
-compared further, and there sizes and private shingles rule out most pairs.
+to one centre only.  Only documents in buckets that still hold several
+components are compared further, unless the shingles they share with nobody
+already rule out a link.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,6 +162,56 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
     return full.filter(_linked(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
 
 
+def compare_blocks(table: pa.Table, percent: int) -> pa.Table:
+    """Linked pairs ``a, b`` between the two sides of a block, of different components, by full sets."""
+    side = [table.filter(pc.equal(table["asks"], asks)).combine_chunks() for asks in (True, False)]
+    size = [pc.list_value_length(t["shingles"]).to_numpy() for t in side]
+    flat = [pc.list_flatten(t["shingles"]).to_numpy() for t in side]
+    owner = [np.repeat(np.arange(len(n)), n) for n in size]
+    both = np.intersect1d(*flat)
+    place = [np.searchsorted(both, f) for f in flat]
+    known = [np.append(both, 0)[p] == f for p, f in zip(place, flat)] if len(both) else [np.zeros(len(f), bool) for f in flat]
+    common = np.zeros((len(size[0]), len(size[1])), np.float32)
+    for low in range(0, len(both), 4096):
+        dense = []
+        for k in (0, 1):
+            here = known[k] & (place[k] >= low) & (place[k] < low + 4096)
+            m = np.zeros((len(size[k]), 4096), np.float32)
+            m[owner[k][here], place[k][here] - low] = 1
+            dense.append(m)
+        common += dense[0] @ dense[1].T
+    component = [t["component"].to_numpy() for t in side]
+    linked = 100 * common >= percent * (size[0][:, None] + size[1][None, :] - common)
+    x, y = np.nonzero(linked & (component[0][:, None] != component[1][None, :]))
+    return pa.table({"a": side[0]["id"].to_numpy()[x], "b": side[1]["id"].to_numpy()[y]})
+
+
+def links_between(able: DataFrame, sets: DataFrame, percent: int, block: int = 500, room: int = 400_000) -> DataFrame:
+    """Links between different components among documents that share buckets.
+
+    Documents joined by shared buckets form a family.  All members outside its
+    largest component are compared with all members, in blocks of about
+    ``block`` documents or ``room`` shingles, so a family of any size is spread over
+    tasks and only links leave them.
+    """
+    centre = able.groupBy("bucket").agg(F.min("id").alias("a"))
+    family = components(able.join(centre, "bucket").select("a", F.col("id").alias("b")))
+    members = able.select("id", "component", "n_shingles").distinct().join(family.withColumnRenamed("component", "family"), "id")
+    parts = members.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    main = (parts.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                        F.max("n").alias("n_main"), F.max_by("size", F.struct("n", "component")).alias("size_main")).filter("n > n_main"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / block, size / room)).cast("int")
+    main = main.select("family", "main", blocks(F.col("n"), F.col("size")).alias("answering"), blocks(F.col("n") - F.col("n_main"), F.col("size") - F.col("size_main")).alias("asking"))
+    members = members.join(main, "family").join(sets, "id")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["id", "component", "shingles", "family"]
+    asks = members.filter("component <> main").select(*columns, F.lit(True).alias("asks"), own("asking").alias("x"), every("answering").alias("y"))
+    answers = members.select(*columns, F.lit(False).alias("asks"), own("answering").alias("y"), every("asking").alias("x"))
+    found = asks.unionByName(answers).groupBy("family", "x", "y").applyInArrow(lambda t: compare_blocks(t, percent), "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id`` per document row; the component is the smallest id linked, directly or through others.
 
@@ -189,13 +241,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                .groupBy("id").agg(F.count("*").alias("own")))
     able = (open_.join(private, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
             .filter(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles")))
-    able = staged(able, "open-members")
-    one, two = able.alias("one"), able.alias("two")
-    most = F.least(F.expr("one.n_shingles - one.own"), F.expr("two.n_shingles - two.own"))
-    rest = (one.join(two, F.expr("one.bucket = two.bucket AND one.id < two.id AND one.component <> two.component")
-                     & _linked(most, F.col("one.n_shingles"), F.col("two.n_shingles"), percent))
-            .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = staged(confirmed(rest, texts, sets, percent), "links")
+    more = staged(links_between(staged(able, "open-members"), sets, percent), "links")
     labels = components(links.union(more))
 
     groups = texts.select("set_key", "id").join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
