@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -12,13 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.llm.staging import text_chunks
-from panelwise.llm.words import words_of
+from panelwise.llm.words import Words, hash_spans, text_bytes, words_of
 
 _KNOWN_WORDS = 1_500_000
 
 
+_SPECIAL = re.compile(rb"<\|")
+_MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_MARK[[44, 46]] = _LETTER[65:91] = _LETTER[97:123] = True
+
+
+def _split_marks(w: Words) -> Words:
+    """Take a comma or full stop after a letter at a word's end as a word of its own."""
+    tail = _MARK[w.data[w.end - 1]] & (w.end - w.start > 1)
+    tail &= _LETTER[w.data[np.maximum(w.end - 2, 0)]]
+    at = np.repeat(np.arange(len(tail)), 1 + tail)
+    mark = np.zeros(len(at), bool)
+    mark[1:] = at[1:] == at[:-1]
+    start, end, changed = w.start[at], w.end[at], tail[at]
+    start[mark] = end[mark] - 1
+    end[changed & ~mark] -= 1
+    h = w.hash[at]
+    h[changed] = hash_spans(w.data, start[changed], end[changed])
+    first = np.concatenate([[0], np.cumsum(1 + tail)])[w.first]
+    return Words(w.data, w.offsets, start, end, w.doc[at], first, h)
+
+
 class WordTokens:
-    """Encodes each distinct word once; for vocabularies whose tokens never span white space."""
+    """Encodes each distinct word once.
+
+    For vocabularies that ignore case, never join a token across white space and
+    keep letters apart from punctuation.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -49,7 +75,8 @@ class WordTokens:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the texts' bounds."""
-        w = words_of(texts)
+        # The tokenizer ignores case, except in special tokens; lower-casing leaves fewer distinct words.
+        w = _split_marks(words_of(texts, lower=not _SPECIAL.search(text_bytes(texts)[0].data)))
         keys, example, which = np.unique(w.hash, return_index=True, return_inverse=True)
         if len(self.slot) + len(keys) > _KNOWN_WORDS:
             self.forget()
