@@ -9,8 +9,8 @@ chance to miss is below 1e-8); the likelihood of the joint register order
 drops distant ones; full shingle sets confirm the rest.
 
 Groups may be huge, so pairs inside a group are never listed.  Equal sets
-collapse to one representative first.  Every band bucket then links its members
-to one centre only.  Only documents in buckets that still hold several
+collapse to one representative first.  A document is then compared with one
+bucket centre only, the one it shares most buckets with.  Only documents in buckets that still hold several
 components are compared further, unless the shingles they share with nobody
 already rule out a link.
 """
@@ -163,7 +163,7 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
 
 
 def compare_blocks(table: pa.Table, percent: int) -> pa.Table:
-    """Linked pairs ``a, b`` between the two sides of a block, of different components, by full sets."""
+    """Links ``a, b`` by full sets between a block's two sides: enough to join all components that any link joins."""
     side = [table.filter(pc.equal(table["asks"], asks)).combine_chunks() for asks in (True, False)]
     size = [pc.list_value_length(t["shingles"]).to_numpy() for t in side]
     flat = [pc.list_flatten(t["shingles"]).to_numpy() for t in side]
@@ -183,7 +183,21 @@ def compare_blocks(table: pa.Table, percent: int) -> pa.Table:
     component = [t["component"].to_numpy() for t in side]
     linked = 100 * common >= percent * (size[0][:, None] + size[1][None, :] - common)
     x, y = np.nonzero(linked & (component[0][:, None] != component[1][None, :]))
-    return pa.table({"a": side[0]["id"].to_numpy()[x], "b": side[1]["id"].to_numpy()[y]})
+    _, one = np.unique(np.stack([component[0][x], component[1][y]]), axis=1, return_index=True)
+    joined: dict[int, int] = {}
+
+    def root(i: int) -> int:
+        while i in joined:
+            i = joined[i]
+        return i
+
+    keep = []  # links that join something new are enough for the components
+    for i in one.tolist():
+        a, b = root(int(component[0][x[i]])), root(int(component[1][y[i]]))
+        if a != b:
+            joined[max(a, b)] = min(a, b)
+            keep.append(i)
+    return pa.table({"a": side[0]["id"].to_numpy()[x[keep]], "b": side[1]["id"].to_numpy()[y[keep]]})
 
 
 def links_between(able: DataFrame, sets: DataFrame, percent: int, block: int = 500, room: int = 400_000) -> DataFrame:
@@ -195,8 +209,10 @@ def links_between(able: DataFrame, sets: DataFrame, percent: int, block: int = 5
     tasks and only links leave them.
     """
     centre = able.groupBy("bucket").agg(F.min("id").alias("a"))
-    family = components(able.join(centre, "bucket").select("a", F.col("id").alias("b")))
-    members = able.select("id", "component", "n_shingles").distinct().join(family.withColumnRenamed("component", "family"), "id")
+    met = able.join(centre, "bucket").groupBy("id", "component", "n_shingles").agg(F.min("a").alias("low"), F.collect_set("a").alias("all"))
+    met = staged(met, "bucket-centres")
+    family = components(met.select(F.col("low").alias("a"), F.explode("all").alias("b")).distinct())
+    members = met.drop("all").join(family.select(F.col("id").alias("low"), F.col("component").alias("family")), "low").drop("low")
     parts = members.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
     main = (parts.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
                                         F.max("n").alias("n_main"), F.max_by("size", F.struct("n", "component")).alias("size_main")).filter("n > n_main"))
@@ -228,7 +244,8 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     shared = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
     spokes = staged(members.join(shared, "bucket").select("id", "n_shingles", "bucket", "centre"), "buckets")
     sets = staged(full_sets(docs, spokes.select("id").distinct(), size, id_col, text_col).dropDuplicates(["id"]), "shingle-sets")
-    stars = spokes.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    stars = (spokes.filter("id <> centre").groupBy("id", "centre").agg(F.count("*").alias("n")).groupBy(F.col("id").alias("b"))
+             .agg(F.min_by("centre", F.struct(-F.col("n"), F.col("centre"))).alias("a")).select("a", "b"))
     links = staged(confirmed(stars, texts, sets, percent), "links")
 
     labels = components(links)
