@@ -238,12 +238,13 @@ def find_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text_
     return whole.union(partly).groupBy("uid").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False) -> DataFrame:
     """``row`` (all columns), ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
 
     Each byte covered by a string of ``size`` bytes that also starts anywhere else
     goes, the first occurrence included.  Matches stay inside documents.  Null
-    text is empty; rows that repeat id and text are copies of each other.
+    text is empty; rows that repeat id and text are copies of each other.  With
+    ``as_text``, ``kept`` is text, without characters that a cut went through.
     """
     spans = staged(find_repeats(docs, size, id_col, text_col), "repeat-spans")
     joined = _with_key(docs, id_col, text_col).join(spans, "uid", "left").select("row", "text", "spans")
@@ -263,11 +264,13 @@ def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", tex
                 out.append(raw[end:])
                 kept.append(b"".join(out))
                 counts.append((len(raw), len(raw) - len(kept[-1]), runs))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3)), pa.array(kept, pa.binary())],
+            if as_text:
+                kept = [k.decode(errors="ignore") for k in kept]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3)), pa.array(kept, pa.string() if as_text else pa.binary())],
                                              ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
     numbers = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
-    return joined.mapInArrow(run, T.StructType([head, *numbers, T.StructField("kept", T.BinaryType())]))
+    return joined.mapInArrow(run, T.StructType([head, *numbers, T.StructField("kept", T.StringType() if as_text else T.BinaryType())]))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

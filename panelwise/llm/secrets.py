@@ -99,6 +99,18 @@ def judge_secrets(scanned: DataFrame, example_owners: int = 3) -> DataFrame:
     return scanned.drop("spans").join(known, "uid", "left")
 
 
+def redact(text: Column, spans: Column, mark: str) -> Column:
+    """The text with every stretch that the spans (by start) cover replaced by ``mark``."""
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+
+    def step(done: Column, s: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        out = F.concat(done["out"], between, F.when(s["start"] >= done["at"], F.lit(mark)).otherwise(F.lit("")))
+        return F.struct(out.alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
+
+    return F.aggregate(spans, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+
+
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` by start, then kind, comma-joined."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
