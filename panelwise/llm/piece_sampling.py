@@ -19,6 +19,7 @@ import hashlib
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from panelwise.llm.staging import text_chunks
 
 _UNIT = re.compile(r" *[^ \t-\r]+| +|[\t-\r]")
 _SPACE = "▁"
-_KNOWN_ARCS = 6_000_000
+_KNOWN_ARCS = 2_500_000
 #: Noise from 53-bit uniforms stays below 37, so a region this far down can never win.
 _OUT_OF_REACH = 90.0
 
@@ -58,7 +59,7 @@ class Lattices:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.first, self.cum, self.next, self.piece, self.logp = ([] for _ in range(5))
+        self.first, self.cum, self.next, self.piece, self.logp = map(array, "qdqid")
         self.tables = None
 
     def learn(self, unit: str) -> int:
@@ -105,7 +106,7 @@ class Lattices:
 
     def arrays(self) -> tuple[np.ndarray, ...]:
         if self.tables is None:
-            self.tables = tuple(np.array(x) for x in (self.first, self.cum, self.next, self.piece, self.logp))
+            self.tables = tuple(np.frombuffer(x, x.typecode).copy() if len(x) else np.zeros(0, x.typecode) for x in (self.first, self.cum, self.next, self.piece, self.logp))
         return self.tables
 
 
@@ -225,7 +226,7 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, alpha: float = 1
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model_path, alpha)
         for batch in batches:
-            for part in text_chunks(batch, "text", 1 << 20):
+            for part in text_chunks(batch, "text", 1 << 21):
                 if len(lattices.cum) > _KNOWN_ARCS:
                     lattices.forget()
                 units = [_UNIT.findall(f" {t}") if t else [] for t in part.column("text").to_pylist()]
