@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwise.llm.staging import staged, text_chunks
+from panelwise.llm.staging import discard, staged, text_chunks
 from panelwise.llm.words import mix, text_bytes
 
 GRAM = 16
@@ -203,6 +203,7 @@ def find_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text_
     shared = (every.groupBy("anchor").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
               .filter("times > 1").select("anchor", F.expr("low = high").alias("alike")))
     shared = staged(every.join(shared, "anchor"), "shared-stretches")
+    discard(every)
     span = lambda: F.struct(F.col("first").alias("start"), (F.col("first") + F.col("n") + size - 1).alias("end")).alias("span")
     differ = shared.filter(~F.col("alike"))
     kinds = staged(differ.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("uid", "first", "n")).alias("one")), "stretch-kinds")
@@ -235,7 +236,10 @@ def find_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text_
 
     partly = (texts.join(asked, "uid").dropDuplicates(["uid"]).mapInArrow(slices, "block int, uid long, first int, n int, single boolean, bytes binary")
               .groupBy("block").applyInArrow(search, "uid long, start int, end int").select("uid", F.struct("start", "end").alias("span")))
-    return whole.union(partly).groupBy("uid").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    spans = staged(whole.union(partly).groupBy("uid").agg(F.sort_array(F.collect_set("span")).alias("spans")), "repeat-spans")
+    discard(shared)
+    discard(kinds)
+    return spans
 
 
 def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False) -> DataFrame:
@@ -246,7 +250,7 @@ def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", tex
     text is empty; rows that repeat id and text are copies of each other.  With
     ``as_text``, ``kept`` is text, without characters that a cut went through.
     """
-    spans = staged(find_repeats(docs, size, id_col, text_col), "repeat-spans")
+    spans = find_repeats(docs, size, id_col, text_col)
     joined = _with_key(docs, id_col, text_col).join(spans, "uid", "left").select("row", "text", "spans")
     head = joined.select("row").schema.fields[0]
 
