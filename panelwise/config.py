@@ -283,10 +283,9 @@ class ForestParams:
 
     num_trees: int = 500
     min_instances_per_node: int = 2
-    # MLlib caps depth; 12 levels with leaves of >= 2 rows grow near-full trees
-    # on panels of this size, and held-out AUC matched or beat deeper trees.
-    max_depth: int = 12
-    max_bins: int = 32
+    # MLlib's own maximum, so that only the leaf size ends a tree.
+    max_depth: int = 30
+    max_bins: int = 64
     seed: int = 42
     feature_subset: str = "sqrt"
 

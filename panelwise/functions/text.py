@@ -5,17 +5,17 @@ and whole-stage code generation instead of in Python workers.
 
 Spark has no Unicode normalisation function.  The accent folding here uses a
 translation table generated at import time from Python's ``unicodedata``:
-for each code point of the Latin, Greek, punctuation, letter-like and
-full-width blocks, its NFKD decomposition with combining marks removed.  One
-character to one character goes through ``translate``; the few characters
-that decompose into several go through a ``replace`` chain that only runs
-when such a character is present.  ``exact_fold_udf`` is an Arrow-batched
-fallback that applies ``unicodedata`` itself, for text outside those blocks.
+for every code point, its NFKD decomposition with combining marks removed.  One
+character to one character goes through ``translate``; ligatures, fractions and
+wide forms that decompose into several go through a ``replace`` chain that only
+runs when such a character is present.  Characters of other blocks that
+decompose into several, such as Korean syllables, stay as they are.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -27,12 +27,8 @@ from pyspark.sql import functions as F
 _WS = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u001c-\u001f]"
 _STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
 
-# Code point blocks covered by the generated folding table.
-_FOLD_BLOCKS = [
-    (0x00A0, 0x024F), (0x0250, 0x036F), (0x0370, 0x03FF), (0x1E00, 0x1EFF),
-    (0x2000, 0x206F), (0x2070, 0x209F), (0x2100, 0x218F), (0xFB00, 0xFB06),
-    (0xFF00, 0xFFEF),
-]
+# Blocks whose characters may fold to several ones (ligatures, fractions, widths).
+_WIDE_BLOCKS = [(0x00A0, 0x024F), (0x1E00, 0x1EFF), (0x2000, 0x218F), (0xFB00, 0xFB06), (0xFF00, 0xFFEF)]
 
 
 def _fold(ch: str) -> str:
@@ -44,19 +40,17 @@ def _fold(ch: str) -> str:
 def _fold_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
     """(translate-from, translate-to, deleted chars, multi-char replacements)."""
     src, dst, deleted, multi = [], [], [], []
-    for lo, hi in _FOLD_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            folded = _fold(ch)
-            if folded == ch:
-                continue
-            if len(folded) == 1:
-                src.append(ch)
-                dst.append(folded)
-            elif not folded:
-                deleted.append(ch)
-            else:
-                multi.append((ch, folded))
+    for cp in range(0x80, sys.maxunicode + 1):
+        ch = chr(cp)
+        if 0xD800 <= cp <= 0xDFFF or (folded := _fold(ch)) == ch:
+            continue
+        if len(folded) == 1:
+            src.append(ch)
+            dst.append(folded)
+        elif not folded:
+            deleted.append(ch)
+        elif any(lo <= cp <= hi for lo, hi in _WIDE_BLOCKS):
+            multi.append((ch, folded))
     # translate() deletes source characters that have no counterpart, so the
     # deleted characters go last.
     return "".join(src) + "".join(deleted), "".join(dst), "".join(deleted), tuple(multi)
@@ -94,11 +88,10 @@ def normalize_header(c: Column) -> Column:
     return collapse_whitespace(ascii_fold(F.lower(strip(c))))
 
 
-def normalize_header_name(name: str) -> str:
-    """The same normalisation for a column name known on the driver."""
-    text = str(name).strip().lower()
-    text = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
-    return re.sub(r"\s+", " ", text)
+def header_key(name: str) -> str:
+    """What :func:`normalize_header` gives for a name known on the driver."""
+    plain = "".join(filter(str.isascii, _fold(name.strip().lower())))
+    return re.sub(f"{_WS}+", " ", plain)
 
 
 def normalize_text(c: Column) -> Column:
@@ -112,14 +105,3 @@ def blank_to_null(c: Column) -> Column:
     """Stripped text, with an empty result turned into NULL."""
     s = strip(c)
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
-
-
-def exact_fold_udf():
-    """Arrow-batched exact NFKD folding, for text outside the generated blocks."""
-    import pandas as pd
-
-    @F.pandas_udf("string")
-    def _exact(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: None if v is None else _fold(v))
-
-    return _exact

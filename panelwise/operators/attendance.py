@@ -38,7 +38,7 @@ def registration_lag_audit(attendance: DataFrame, lessons: DataFrame, late_days:
     )
 
 
-def approx_distinct_students(attendance: DataFrame, lessons: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_students(attendance: DataFrame, lessons: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per lesson year: exact record count and a HyperLogLog++ estimate of distinct students."""
     j = attendance.select("IdDiarioAula", "IdAluno").join(lessons_with_dates(lessons), "IdDiarioAula", "inner")
     return j.groupBy(P).agg(

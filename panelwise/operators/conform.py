@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelwise import config
 from panelwise.functions.parse import entity_key_from_name, parse_decimal
-from panelwise.functions.text import normalize_header_name, strip
+from panelwise.functions.text import header_key, strip
 
 # Column holding the ordering used by "keep last" de-duplication.
 ORDER_COL = "_order"
@@ -54,7 +54,7 @@ def header_lookup(sheets: DataFrame, aliases: dict[int, dict[str, str]]) -> dict
     out = {}
     for r in pairs:
         mapping = aliases.get(int(r["y"]), {})
-        target = mapping.get(normalize_header_name(r["h"])) if r["h"] is not None else None
+        target = mapping.get(header_key(r["h"])) if r["h"] is not None else None
         if target is not None:
             out[f"{r['y']}|{r['h']}"] = target
     return out
@@ -141,11 +141,11 @@ def legacy_rows(legacy: DataFrame, aliases: dict | None = None,
     # column wins when two names collide.
     by_norm: dict[str, str] = {}
     for c in legacy.columns:
-        by_norm.setdefault(normalize_header_name(c), c)
-    name_src = by_norm.get(normalize_header_name(name_column))
+        by_norm.setdefault(header_key(c), c)
+    name_src = by_norm.get(header_key(name_column))
     if name_src is None:
         raise ValueError(f"legacy export has no {name_column} column for the student key")
-    order_src = by_norm.get(normalize_header_name(order_column), order_column)
+    order_src = by_norm.get(header_key(order_column), order_column)
 
     per_year = []
     for year, mapping in aliases.items():

@@ -131,12 +131,12 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFr
     """Share of (positive, negative) pairs ranked correctly, ties counting half."""
     cum = _with_totals(cumulative_by_score(df, label, score), class_totals(df, label))
     # Negatives strictly below s = N - fp(s).
-    contrib = F.col("pos") * ((F.col("N") - F.col("fp")) + 0.5 * F.col("neg"))
+    contrib = F.col("pos").cast("double") * ((F.col("N") - F.col("fp")) + 0.5 * F.col("neg"))
     agg = cum.agg(F.sum(contrib).alias("_s"), F.first("P").alias("P"), F.first("N").alias("N"))
     totals = class_totals(df, label)
     res = totals.withColumn("_j", F.lit(1)).join(agg.select("_s").withColumn("_j", F.lit(1)), "_j", "left")
     return res.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_s") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_s") / F.col("P").cast("double") / F.col("N")).alias("roc_auc"),
         F.col("P").cast("long").alias("positives"), F.col("N").cast("long").alias("negatives"),
     )
 

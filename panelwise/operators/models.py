@@ -102,13 +102,16 @@ def balanced_weights(df: DataFrame, label: str = "target_risco") -> DataFrame:
 
 
 def encoding_stages(pre: Preprocessor) -> list:
-    """One-hot over training categories in alphabetical order; unseen -> all zeros."""
+    """One-hot over training categories in alphabetical order; unseen -> all zeros.
+
+    The indexer gives unseen values the last index, which the encoder drops.
+    """
     stages = []
     out = [f"num_{c}" for c in pre.numeric]
     for c in pre.categorical:
         idx = StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep",
                             stringOrderType="alphabetAsc")
-        ohe = OneHotEncoder(inputCol=f"idx_{c}", outputCol=f"ohe_{c}", dropLast=True, handleInvalid="keep")
+        ohe = OneHotEncoder(inputCol=f"idx_{c}", outputCol=f"ohe_{c}", dropLast=True)
         stages += [idx, ohe]
         out.append(f"ohe_{c}")
     stages.append(VectorAssembler(inputCols=out, outputCol="features", handleInvalid="keep"))
@@ -151,7 +154,7 @@ class FittedModel:
     def importances(self) -> list[tuple[str, float]]:
         est = self.model.stages[-1]
         imp = est.featureImportances.toArray()
-        return list(zip(self.names, [float(x) for x in imp]))
+        return list(zip(self.names, [float(x) for x in imp], strict=True))
 
     def save(self, spark, path: str, extra: dict | None = None) -> None:
         """Writes the pipeline and a JSON record of preprocessing, features and settings."""
@@ -205,17 +208,17 @@ def logistic_coefficients(fitted: FittedModel) -> list[tuple[str, float]]:
         base = next((c for c in fitted.pre.categorical if n.startswith(c + "_")), None)
         names.append(f"{base}={n[len(base) + 1:]}" if base else n)
     coefs = [float(x) for x in lr.coefficients.toArray()]
-    return list(zip(names, coefs)) + [("intercept", float(lr.intercept))]
+    return list(zip(names, coefs, strict=True)) + [("intercept", float(lr.intercept))]
 
 
 def regression_importance(df: DataFrame, features: list[str], target: str, num_trees: int = 300,
-                          seed: int = 42, max_depth: int = 12) -> list[tuple[str, float]]:
+                          seed: int = 42, max_depth: int = 30) -> list[tuple[str, float]]:
     """Impurity importances of a regression forest (all features tried at each split)."""
     pre = fit_preprocessor(df, features, [], scale=False)
     data = pre.transform(df).withColumn("label", F.col(target).cast("double"))
     assembler = VectorAssembler(inputCols=[f"num_{c}" for c in pre.numeric], outputCol="features")
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, seed=seed,
-                               featureSubsetStrategy="all", maxDepth=max_depth, maxBins=32,
+                               featureSubsetStrategy="all", maxDepth=max_depth, maxBins=64,
                                minInstancesPerNode=1, maxMemoryInMB=1024)
     model = Pipeline(stages=[assembler, rf]).fit(data)
     imp = model.stages[-1].featureImportances.toArray()

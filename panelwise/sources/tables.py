@@ -19,6 +19,7 @@ from panelwise.session import tune_session
 NA_TOKENS = ["", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None", "<NA>", "-NaN", "n/a"]
 
 # Folder names that mark the preferred copy when a table appears twice.
+_STORE = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 PREFERRED_FOLDER_HINT = "originais anonimizados"
 
 
@@ -50,13 +51,15 @@ def locate_tables(spark: SparkSession, base_dir: str, names: list[str]) -> dict[
         .select("path")
     )
     wanted = F.create_map(*[x for n in names for x in (F.lit(_name_key(n)), F.lit(n))])
-    parts = F.split(F.regexp_replace(F.col("path"), r"^[a-zA-Z]+:", ""), "/")
+    # Scheme and authority stay in front of the path, so the tables are found on any file system.
+    store = F.regexp_extract("path", _STORE, 0)
+    parts = F.split(F.regexp_replace("path", _STORE, ""), "/")
     comps = F.posexplode(parts).alias("pos", "comp")
-    exploded = listing.select("path", parts.alias("_parts"), comps)
+    exploded = listing.select("path", store.alias("_store"), parts.alias("_parts"), comps)
     stem = F.lower(F.regexp_replace(F.col("comp"), r"\.[A-Za-z0-9]+$", ""))
     stem_key = F.regexp_replace(stem, r"[_\- ]", "")
     matched = exploded.select(
-        "path", "pos", "_parts",
+        "path", "pos", "_store", "_parts",
         F.try_element_at(wanted, stem_key).alias("exact"),
         stem_key.alias("stem_key"),
     )
@@ -65,7 +68,7 @@ def locate_tables(spark: SparkSession, base_dir: str, names: list[str]) -> dict[
         k = _name_key(n)
         m = matched.where((F.col("exact") == n) | F.col("stem_key").startswith(k)).select(
             F.lit(n).alias("table"),
-            F.array_join(F.slice("_parts", 1, F.col("pos") + 1), "/").alias("table_path"),
+            F.concat("_store", F.array_join(F.slice("_parts", 1, F.col("pos") + 1), "/")).alias("table_path"),
             (F.col("exact") == n).alias("exact"),
         )
         rows.append(m)
@@ -87,8 +90,7 @@ def locate_tables(spark: SparkSession, base_dir: str, names: list[str]) -> dict[
     missing = [n for n in names if n not in located]
     if missing:
         raise FileNotFoundError(f"tables not found under {base_dir}: {missing}")
-    scheme = "file:" if base_dir.startswith("/") else ""
-    return {n: (scheme + p if scheme and not p.startswith("file:") else p) for n, p in located.items()}
+    return located
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
