@@ -19,7 +19,6 @@ import hashlib
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,7 @@ from panelwise.llm.staging import text_chunks
 
 _UNIT = re.compile(r" *[^ \t-\r]+| +|[\t-\r]")
 _SPACE = "▁"
-_KNOWN_ARCS = 2_500_000
+_KNOWN_ARCS = 6_000_000
 #: Noise from 53-bit uniforms stays below 37, so a region this far down can never win.
 _OUT_OF_REACH = 90.0
 
@@ -54,60 +53,92 @@ class Lattices:
                 self.byte[int(model.id_to_piece(i)[3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.text[model.id_to_piece(i).encode()] = (i, weight(scores[i]))
-        self.longest = max(map(len, self.text))
+        places = {b"": 0}  # the pieces' trie: every start of a piece has a place
+        for raw in self.text:
+            for j in range(1, len(raw) + 1):
+                places.setdefault(raw[:j], len(places))
+        self.child = np.zeros((len(places), 256), np.int32)
+        self.ends = np.full(len(places), -1, np.int32)
+        self.weight = np.zeros(len(places))
+        for raw, place in places.items():
+            if raw:
+                self.child[places[raw[:-1]], raw[-1]] = place
+            if raw in self.text:
+                self.ends[place], self.weight[place] = self.text[raw]
+        self.byte_piece = np.array([self.byte.get(b, -1) for b in range(256)], np.int32)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.first, self.cum, self.next, self.piece, self.logp = map(array, "qdqid")
-        self.tables = None
-
-    def learn(self, unit: str) -> int:
-        """Add a word's lattice; returns its first node."""
-        raw = unit.replace(" ", _SPACE).encode()
-        n, base = len(raw), len(self.first)
-        arcs: list[list[tuple[int, int, float]]] = [[] for _ in range(n)]
-        for i in range(n):
-            if raw[i] & 0xC0 == 0x80:
-                continue
-            width = 1 if raw[i] < 0x80 else 2 if raw[i] < 0xE0 else 3 if raw[i] < 0xF0 else 4
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                found = self.text.get(raw[i:j])
-                if found:
-                    arcs[i].append((j, *found))
-            if raw[i:i + width] not in self.text:
-                for j in range(i, i + width):
-                    arcs[j].append((j + 1, self.byte[raw[j]], self.byte_weight))
-        beta = [0.0] * (n + 1)
-        for i in range(n - 1, -1, -1):
-            total = [w + beta[j] for j, _, w in arcs[i]]
-            if total:
-                top = max(total)
-                beta[i] = top + math.log(sum(math.exp(x - top) for x in total))
-        for i in range(n):
-            self.first.append(len(self.cum))
-            run = 0.0
-            for j, piece, w in arcs[i]:
-                logp = min(0.0, w + beta[j] - beta[i])
-                run += math.exp(logp)
-                self.cum.append(run)
-                self.next.append(base + j if j < n else -1)
-                self.piece.append(piece)
-                self.logp.append(logp)
-            if arcs[i]:
-                self.cum[-1] = 2.0
-        self.tables = None
-        self.known[unit] = base
-        return base
+        #: Each node's first arc; each arc's cumulative chance, next node (-1 at a word's end), piece and log-chance.
+        self.tables = tuple(np.zeros(0, t) for t in (np.int32, float, np.int32, np.int32, float))
+
+    def _arcs(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end, piece and weight of all pieces that fit into words, by start; ``stop`` is the word end of each byte.
+
+        Characters that are no piece are spelt in bytes.
+        """
+        opens = (data & 0xC0) != 0x80
+        width = np.select([data < 0x80, data < 0xE0, data < 0xF0], [1, 2, 3], 4)
+        spelt = opens.copy()
+        at = np.flatnonzero(opens)
+        place, depth, found = np.zeros(len(at), np.int32), 0, []
+        while len(at):
+            place = self.child[place, data[at + depth]]
+            at, place = at[place > 0], place[place > 0]
+            depth += 1
+            full = self.ends[place] >= 0
+            found.append((at[full], at[full] + depth, self.ends[place[full]], self.weight[place[full]]))
+            spelt[at[full & (width[at] == depth)]] = False
+            more = at + depth < stop[at]
+            at, place = at[more], place[more]
+        single = np.flatnonzero(spelt[np.maximum.accumulate(np.where(opens, np.arange(len(data)), 0))])
+        found.append((single, single + 1, self.byte_piece[data[single]], np.full(len(single), self.byte_weight)))
+        start, end, piece, weight = map(np.concatenate, zip(*found))
+        order = np.argsort(start, kind="stable")
+        return start[order], end[order], piece[order], weight[order]
+
+    def learn(self, units: list[str]) -> None:
+        """Add the lattices of new words, all at once."""
+        raw = [u.replace(" ", _SPACE).encode() for u in units]
+        size = np.fromiter(map(len, raw), np.int64, len(raw))
+        data, stop = np.frombuffer(b"".join(raw), np.uint8), np.repeat(np.cumsum(size), size)
+        start, end, piece, weight = self._arcs(data, stop)
+        n, closes = len(data), end == stop[start]
+        # Log-mass of all ways from a byte to its word's end, from the last bytes of all words to the first.
+        mass, then = np.zeros(n + 1), np.where(closes, n, end)
+        left = stop[start] - start
+        order = np.argsort(left.astype(np.min_scalar_type(int(left.max()))), kind="stable")
+        cuts = np.flatnonzero(np.diff(left[order], prepend=0, append=-1))
+        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            arcs = order[low:high]
+            node = start[arcs]
+            heads = np.flatnonzero(np.diff(node, prepend=-1))
+            ways = weight[arcs] + mass[then[arcs]]
+            top = np.maximum.reduceat(ways, heads)
+            total = np.add.reduceat(np.exp(ways - np.repeat(top, np.diff(heads, append=len(arcs)))), heads)
+            mass[node[heads]] = top + np.log(total)
+        logp = np.minimum(0.0, weight + mass[then] - mass[start])
+        first = np.searchsorted(start, np.arange(n))
+        cum = np.exp(logp)
+        rank = np.arange(len(start)) - first[start]
+        later = np.flatnonzero(rank)
+        for r in range(1, int(rank.max()) + 1):
+            later = later[rank[later] >= r]
+            now = later[rank[later] == r]
+            cum[now] += cum[now - 1]
+        cum[np.flatnonzero(np.diff(start, append=-1))] = 2.0
+        nodes, arcs = len(self.tables[0]), len(self.tables[1])
+        self.known.update(zip(units, (np.cumsum(size) - size + nodes).tolist()))
+        new = ((first + arcs).astype(np.int32), cum, np.where(closes, -1, end + nodes).astype(np.int32), piece, logp)
+        self.tables = tuple(map(np.concatenate, zip(self.tables, new)))
 
     def nodes(self, units: list[str]) -> np.ndarray:
-        known = self.known
-        return np.array([known[u] if u in known else self.learn(u) for u in units], np.int64)
-
-    def arrays(self) -> tuple[np.ndarray, ...]:
-        if self.tables is None:
-            self.tables = tuple(np.frombuffer(x, x.typecode).copy() if len(x) else np.zeros(0, x.typecode) for x in (self.first, self.cum, self.next, self.piece, self.logp))
-        return self.tables
+        """The first node of each word's lattice."""
+        new = [u for u in dict.fromkeys(units) if u not in self.known]
+        if new:
+            self.learn(new)
+        return np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
 
 
 def _uniform(seed: np.ndarray, turn: int) -> np.ndarray:
@@ -227,11 +258,11 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, alpha: float = 1
         lattices = _lattices(model_path, alpha)
         for batch in batches:
             for part in text_chunks(batch, "text", 1 << 21):
-                if len(lattices.cum) > _KNOWN_ARCS:
+                if len(lattices.tables[1]) > _KNOWN_ARCS:
                     lattices.forget()
                 units = [_UNIT.findall(f" {t}") if t else [] for t in part.column("text").to_pylist()]
                 start = lattices.nodes([u for one in units for u in one])
-                tables = lattices.arrays()
+                tables = lattices.tables
                 keys = [int.from_bytes(hashlib.blake2b(f"{seed}:{i}".encode(), digest_size=8).digest(), "little") for i in part.column("doc_id").to_pylist()]
                 size = np.array([len(u) for u in units])
                 first = np.concatenate([[0], np.cumsum(size)])
