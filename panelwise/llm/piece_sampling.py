@@ -207,7 +207,7 @@ def top_segmentations(tables: tuple[np.ndarray, ...], start: np.ndarray, free: l
         value, before, path, bounds, ruled = regions[best]
         at = int(value.argmax())
         gone = ruled.setdefault(at, {int(path[at])})
-        node = int(np.searchsorted(first, path[at], "right")) - 1
+        node = int(np.searchsorted(first, first.dtype.type(path[at]), "right")) - 1  # of one type, or the table is copied
         last = int(first[node + 1]) if node + 1 < len(first) else len(cum)
         able = [a for a in range(int(first[node]), last) if a not in gone]
         chance = np.exp(logp[able])
