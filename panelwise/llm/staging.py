@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from panelwise.session import checkpoint_dir
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def new_folder(spark, name: str) -> str:
