@@ -54,40 +54,40 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.slot: dict[int, int] = {}
+        #: Hashes of the known words in order; each one's first id in ``ids`` and number of ids.
+        self.keys, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.start, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, place: np.ndarray, keys: np.ndarray, words: list[str]) -> None:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((x for one in ids for x in one), np.uint32, int(size.sum()))
-        first = len(self.slot)
         while len(self.ids) < self.used + len(flat):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.size) < first + len(keys):
-            self.start, self.size = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.size))
         self.ids[self.used:self.used + len(flat)] = flat
-        self.size[first:first + len(keys)] = size
-        self.start[first:first + len(keys)] = self.used + np.cumsum(size) - size
+        self.keys = np.insert(self.keys, place, keys)
+        self.start = np.insert(self.start, place, self.used + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
         self.used += len(flat)
-        self.slot.update(zip(keys, range(first, first + len(keys))))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the texts' bounds."""
         # The tokenizer ignores case, except in special tokens; lower-casing leaves fewer distinct words.
         w = _split_marks(words_of(texts, lower=not _SPECIAL.search(text_bytes(texts)[0].data)))
         keys, example, which = np.unique(w.hash, return_index=True, return_inverse=True)
-        if len(self.slot) + len(keys) > _KNOWN_WORDS:
+        if len(self.keys) + len(keys) > _KNOWN_WORDS:
             self.forget()
-        listed = keys.tolist()
-        new = [i for i, k in enumerate(listed) if k not in self.slot]
-        if new:
+        slot = np.searchsorted(self.keys, keys)
+        known = slot < len(self.keys)
+        known[known] = self.keys[slot[known]] == keys[known]
+        new = np.flatnonzero(~known)
+        if len(new):
             at = example[new]
             raw = w.data.tobytes()
-            self._learn([listed[i] for i in new], [raw[a:b].decode() for a, b in zip(w.start[at].tolist(), w.end[at].tolist())])
-        slot = np.fromiter(map(self.slot.__getitem__, listed), np.int64, len(listed))[which]
-        size = self.size[slot]
+            self._learn(slot[new], keys[new], [raw[a:b].decode() for a, b in zip(w.start[at].tolist(), w.end[at].tolist())])
+            slot = np.searchsorted(self.keys, keys)
+        slot = slot[which]
+        size = self.size[slot].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(size)])
         bounds = total[w.first] + np.arange(len(w.first))
         out = np.full(bounds[-1], end_id, np.uint32)
