@@ -64,9 +64,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` where none is set (tests)."""
+    """Use the configured checkpoint folder, or ``fallback`` where a local session has none.
+
+    On a cluster a machine-local fallback would be lost with its executor, so
+    an unset folder is an error there.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
+        if not spark.sparkContext.master.partition("[")[0] == "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)

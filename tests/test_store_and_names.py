@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelwise.functions import text
@@ -59,3 +60,15 @@ def test_stopped_start_of_a_store_is_made_again(spark, sf001, tmp_path, monkeypa
     merged = refresh.upsert_panel_year(spark, sf001, root).select(key)
     silver = ingest.build_silver_panel(spark, sf001).select(key)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, silver.collect()))
+
+
+def test_cluster_without_checkpoint_folder_fails(tmp_path):
+    from types import SimpleNamespace
+
+    from panelwise.session import ensure_checkpoint_dir
+
+    # A stand-in for a cluster's session, made up for this test.
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(cluster, str(tmp_path / "own"))
+    assert not (tmp_path / "own").exists()
