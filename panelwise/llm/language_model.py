@@ -1,15 +1,24 @@
 """Log-probability of whole texts under a hashed maximum-entropy model with class-factored softmax.
 
 Words are classed by their ending.  The chance of a word is that of its class,
-given the words before it, times its share in the class.  The first factor is a
-softmax over hashed features (previous word, previous pair, and the words two and
-three back); the second comes from smoothed counts over the whole training text,
-so unseen words keep a share and all chances sum to one.
-
-Training goes over all training documents once, in slices.  In each slice every
-task adds up how often features and classes meet and how often the current
-weights expect it; the sums move the weights.  Only word counts, which grow with
-the corpus, are joined; the broadcast weights and frequent words are of fixed size.
+given the words before it, times its chance within the class, given the same words.
+
+The class factor is a softmax over hashed features (previous word, classes of the
+previous pair, and the words two and three back), trained in slices: in each slice
+every task adds up how often features and classes meet and how often the current
+weights expect it, and the sums move the weights.  Contexts that training met are
+then drawn towards the classes that followed them.
+
+The factor within the class is a softmax over weights of (previous word, word) and
+(previous pair, word), on top of smoothed word counts.  A weight is the logarithm of
+``1 + n / (PRIOR * q)`` for ``n`` meetings and a chance ``q`` without this feature.
+With it, the model expects a word as often as training and ``PRIOR`` made-up meetings
+drawn from ``q`` show it, and the class's sum over all words is ``1 + N / PRIOR`` for
+``N`` meetings of context and class.  Unseen words keep a share, and all chances sum to one.
+
+Meetings are counted under 40-bit keys.  Groups of texts send each of their distinct
+keys once to the key's part of the table and get the total back, so the table grows
+with the corpus, is held by no single task, and frequent words make no large groups.
 """
 
 from __future__ import annotations
@@ -30,13 +39,17 @@ BUCKETS = 4096
 FEATURES = 4
 SLICES = 5
 FREQUENT = 1 << 17
+PRIOR = 20.0
+KEY_BITS = 40
 _LOW = np.uint64(CLASSES - 1)
 _END = np.uint64(0x51ED270B7F4A7C00)
 _CHUNK = 1 << 20
+_GROUP = 1 << 22
+_STEP = 1 << 17
 
 
-def events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all texts, their bounds by text, and each token's feature buckets.
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts and their bounds by text.
 
     A token is the hash of a lower-cased word with its class in the lowest bits; every
     text closes with an end token of a class of its own.
@@ -47,16 +60,105 @@ def events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bounds = w.first + np.arange(len(w.first))
     token = np.full(bounds[-1], _END, np.uint64)
     token[np.arange(len(w.hash)) + w.doc] = (w.hash & ~_LOW) | kind
-    place = np.arange(len(token)) - np.repeat(bounds[:-1], np.diff(bounds))
-    back = []
-    for k in (1, 2, 3):
-        seen = np.zeros(len(token), np.uint64)
-        far = np.flatnonzero(place >= k)
-        seen[far] = token[far - k]
-        back.append(seen)
+    return token, bounds
+
+
+def earlier(values: np.ndarray, bounds: np.ndarray, k: int, start: float = 0) -> np.ndarray:
+    """For each token, the value ``k`` tokens before it in its text, or ``start``."""
+    out = np.full(len(values), start, values.dtype)
+    out[k:] = values[:-k]
+    for i in range(k):
+        at = bounds[:-1] + i
+        out[at[at < bounds[1:]]] = start
+    return out
+
+
+def bucketed(token: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each token's feature buckets."""
+    back = [earlier(token, bounds, k) for k in (1, 2, 3)]
     pair = (back[0] & _LOW) * np.uint64(CLASSES) + (back[1] & _LOW)
     mixed = [mix(x * np.uint64(2 * FEATURES) + np.uint64(k)) for k, x in enumerate((back[0], pair, back[1], back[2]))]
-    return token, bounds, np.stack([(m % np.uint64(BUCKETS)).astype(np.int64) + k * BUCKETS for k, m in enumerate(mixed)])
+    return np.stack([(m % np.uint64(BUCKETS)).astype(np.int64) + k * BUCKETS for k, m in enumerate(mixed)])
+
+
+def events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all texts, their bounds by text, and each token's feature buckets."""
+    token, bounds = tokens(texts)
+    return token, bounds, bucketed(token, bounds)
+
+
+def meeting_keys(token: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Keys of each token: the word; previous word with class and with word; previous pair with class and with word."""
+    last = earlier(token, bounds, 1)
+    pair = mix(last + mix(earlier(token, bounds, 2) + np.uint64(1)))
+    keys = [mix(token), *(mix(mix(context + np.uint64(1)) + what) for context in (last, pair) for what in (token & _LOW, token))]
+    return np.stack(keys) >> np.uint64(64 - KEY_BITS)
+
+
+def in_order(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of so many bits in rising order, the places of all keys in that order, and where each distinct one begins."""
+    low = np.uint64(64 - bits)
+    if len(keys) >> int(low):
+        place = np.argsort(keys)
+        keys = keys[place]
+    else:  # sorting key and place as one number is several times faster
+        keys = np.sort((keys << low) | np.arange(len(keys), dtype=np.uint64))
+        place = (keys & np.uint64((1 << int(low)) - 1)).astype(np.int64)
+        keys = keys >> low
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], place, first
+
+
+def spread_back(values: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The value of each distinct key at all its places."""
+    out = np.empty(len(place), values.dtype)
+    out[place] = np.repeat(values, np.diff(np.append(first, len(place))))
+    return out
+
+
+def _cell(values: np.ndarray) -> bytes:
+    """Four-byte values, byte by byte, so that the many small ones compress well."""
+    return values.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _values(cell: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(cell.as_buffer(), np.uint8).reshape(4, -1).T).view(kind).ravel()
+
+
+def count_meetings(texts: DataFrame, part_bits: int) -> DataFrame:
+    """``group, part, totals``: how often all training texts hold each distinct key of a group, in rising order of keys.
+
+    ``texts`` has ``group, held_out, text``.
+    """
+
+    def ask(table: pa.Table) -> pa.Table:
+        token, bounds = tokens(table.column("text").combine_chunks())
+        keys, place, first = in_order(meeting_keys(token, bounds).ravel(), KEY_BITS)
+        learnt = np.repeat(~table.column("held_out").to_numpy(), np.diff(bounds))
+        times = np.add.reduceat(learnt[place % len(token)], first, dtype=np.int32)
+        limits = np.searchsorted(keys, np.arange((1 << part_bits) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - part_bits))
+        full = np.flatnonzero(np.diff(limits))
+        keys = keys.astype(np.uint32)
+        cells = [(_cell(np.diff(keys[a:b], prepend=np.uint32(0))), _cell(times[a:b])) for a, b in zip(limits[full], limits[full + 1])]
+        group = np.full(len(full), table.column("group")[0].as_py())
+        return pa.table({"group": group, "part": full.astype(np.int32), "gaps": [c[0] for c in cells], "times": [c[1] for c in cells]})
+
+    def answer(table: pa.Table) -> pa.Table:
+        held = [np.cumsum(_values(x, np.uint32), dtype=np.uint32) for x in table.column("gaps")]
+        times = np.concatenate([_values(x, np.int32) for x in table.column("times")])
+        _, place, first = in_order(np.concatenate(held).astype(np.uint64), 32)
+        totals = spread_back(np.add.reduceat(times[place], first, dtype=np.int64).astype(np.float32), place, first)
+        cells = [_cell(x) for x in np.split(totals, np.cumsum([len(x) for x in held])[:-1])]
+        return pa.table({"group": table.column("group"), "part": table.column("part"), "totals": pa.array(cells, pa.binary())})
+
+    asked = texts.groupBy("group").applyInArrow(ask, "group long, part int, gaps binary, times binary")
+    return asked.groupBy("part").applyInArrow(answer, "group long, part int, totals binary")
+
+
+def drawn(chance: np.ndarray, met: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """A chance after ``met`` of ``of`` meetings, besides ``PRIOR`` made-up ones drawn from the chance before."""
+    weight, whole = np.log1p(met / (PRIOR * chance)), np.log1p(np.maximum(of, met) / PRIOR)
+    return chance * np.exp(weight - whole)
 
 
 def class_chances(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -131,7 +233,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             for part in text_chunks(batch, "text"):
-                held.append(np.unique(events(part.column("text"))[0], return_counts=True))
+                held.append(np.unique(tokens(part.column("text"))[0], return_counts=True))
                 size += len(held[-1][0])
                 if size > 2_000_000:
                     held = [merged(held)]
@@ -171,28 +273,42 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     sent = spark.sparkContext.broadcast(weights)
     share, whole = np.log10(by_class.sum(axis=1) + 1), float(np.log10(total + distinct + 1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_texts = by_class[0, 0]  # the end token is alone in its class
+
+    def run(table: pa.Table, totals: pa.Table) -> pa.Table:
         names, value = frequent.value
-        for batch in batches:
-            for part in text_chunks(batch, "text", _CHUNK):
-                token, bounds, features = events(part.column("text"))
-                kind = (token & _LOW).astype(np.int64)
-                chance = class_chances(features, sent.value, bias)[np.arange(len(kind)), kind]
-                at = np.minimum(np.searchsorted(names, token), max(0, len(names) - 1))
-                found = names[at] == token if len(names) else np.zeros(len(token), bool)
-                count = np.where(found, value[at], 0.0) if len(names) else np.zeros(len(token))
-                model = np.log10(np.maximum(chance, 1e-30)) - share[kind]
-                rare = np.flatnonzero(~found)
-                limits = np.searchsorted(rare, bounds).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("row"), part.column("held_out"), pa.array(np.diff(bounds)), pa.array(per_text(found, bounds)),
-                    pa.array(np.add.reduceat(count, bounds[:-1])), pa.array(np.add.reduceat(model, bounds[:-1])),
-                    pa.ListArray.from_arrays(pa.array(limits), pa.array(token[rare].view(np.int64)))], columns)
+        token, bounds = tokens(table.column("text").combine_chunks())
+        kind = (token & _LOW).astype(np.int64)
+        _, place, first = in_order(meeting_keys(token, bounds).ravel(), KEY_BITS)
+        met = np.concatenate([_values(x, np.float32) for x in totals.sort_by("part").column("totals")])
+        word, last_class, last_word, pair_class, pair_word = spread_back(met, place, first).reshape(-1, len(token)).astype(float)
+        features, chance = bucketed(token, bounds), np.empty(len(token))
+        for at in range(0, len(token), _STEP):
+            own = kind[at:at + _STEP]
+            chance[at:at + _STEP] = class_chances(features[:, at:at + _STEP], sent.value, bias)[np.arange(len(own)), own]
+        chance = drawn(np.maximum(chance, 1e-30), last_class, earlier(word, bounds, 1, n_texts))
+        chance = drawn(chance, pair_class, earlier(last_word, bounds, 1, n_texts))
+        alone = (word + 1) / 10 ** share[kind]
+        within = drawn(drawn(alone, last_word, last_class), pair_word, pair_class)
+        model = np.log10(chance) + np.log10(within / alone) - share[kind]
+        at = np.minimum(np.searchsorted(names, token), max(0, len(names) - 1))
+        found = names[at] == token if len(names) else np.zeros(len(token), bool)
+        count = np.where(found, value[at], 0.0) if len(names) else np.zeros(len(token))
+        rare = np.flatnonzero(~found)
+        limits = np.searchsorted(rare, bounds).astype(np.int32)
+        return pa.table([
+            table.column("row"), table.column("held_out"), pa.array(np.diff(bounds)), pa.array(per_text(found, bounds)),
+            pa.array(np.add.reduceat(count, bounds[:-1])), pa.array(np.add.reduceat(model, bounds[:-1])),
+            pa.ListArray.from_arrays(pa.array(limits), pa.array(token[rare].view(np.int64)))], columns)
 
     columns = ["row", "held_out", "n_tokens", "n_frequent", "counts", "model", "rare"]
     kinds = [T.BooleanType(), T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType(), T.ArrayType(T.LongType())]
     schema = T.StructType([source.schema["row"], *(T.StructField(c, k) for c, k in zip(columns[1:], kinds))])
-    scored = staged(source.drop("slice").mapInArrow(run, schema).withColumn("uid", F.monotonically_increasing_id()), "scored-texts")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    group = F.pmod(F.xxhash64(F.col("row").getField(id_col).cast("string"), "text"), F.lit(size // _GROUP + 1))
+    grouped = source.select(group.alias("group"), "row", "held_out", "text")
+    totals = count_meetings(grouped, max(8, (size >> 24).bit_length()))
+    scored = staged(grouped.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(run, schema).withColumn("uid", F.monotonically_increasing_id()), "scored-texts")
     rest = (scored.select("uid", F.explode("rare").alias("token")).join(counts, "token").groupBy("uid")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts")))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))

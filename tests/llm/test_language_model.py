@@ -40,3 +40,41 @@ def test_class_chances_sum_to_one():
     _, _, features = lm.events(pa.array(["a b c", None, "d"]))
     weights = np.random.default_rng(1).normal(size=(lm.FEATURES * lm.BUCKETS, lm.CLASSES)).astype(np.float32)
     assert np.allclose(lm.class_chances(features, weights, np.zeros(lm.CLASSES, np.float32)).sum(axis=1), 1, atol=1e-5)
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    """Made-up texts over words of one ending: two words before decide the next, one word before leaves two."""
+    names = [f"{a}{b}ung" for a in "bdfgklmn" for b in "aeiou"]
+    rnd = random.Random(4)
+    texts = []
+    for _ in range(300):
+        at = [rnd.randrange(40), rnd.randrange(40)]
+        while len(at) < 60:
+            at.append((3 * at[-1] + at[-2] % 2 + 1) % 40)
+        texts.append(" ".join(names[i] for i in at))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = lm.score_texts(docs, F.col("doc_id") % 7 == 2).filter("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert held[0] > held[1] + 0.8 * held[2]
+
+
+def test_chances_after_meetings_sum_to_one():
+    before = np.array([0.5, 0.3, 0.15, 0.05])
+    once = lm.drawn(before, np.array([0, 7, 0, 2]), np.full(4, 9))
+    assert np.isclose(once.sum(), 1) and once[1] > before[1]
+    assert np.isclose(lm.drawn(once, np.array([3, 0, 0, 1]), np.full(4, 4)).sum(), 1)
+
+
+def test_meetings_are_counted_over_all_groups(spark):
+    texts = ["a b c a b", "a b", "", "b a b c", "c a b"]
+    rows = [(i % 3, i == 3, t) for i, t in enumerate(texts)]
+    found = lm.count_meetings(spark.createDataFrame(rows, "group long, held_out boolean, text string"), 8).collect()
+    totals = {}
+    for g in range(3):
+        token, bounds = lm.tokens(pa.array([t for k, _, t in rows if k == g]))
+        keys, _, _ = lm.in_order(lm.meeting_keys(token, bounds).ravel(), lm.KEY_BITS)
+        cells = [lm._values(pa.scalar(bytes(r["totals"])), np.float32) for r in sorted(found, key=lambda r: r["part"]) if r["group"] == g]
+        for k, n in zip(keys.tolist(), np.concatenate(cells).tolist()):
+            assert totals.setdefault(k, n) == n
+    token, bounds = lm.tokens(pa.array(["a b c"]))
+    word, _, last_word, _, pair_word = ([totals[k] for k in row] for row in lm.meeting_keys(token, bounds)[:, :3].tolist())
+    assert (word, last_word, pair_word) == ([4, 4, 2], [2, 4, 1], [2, 2, 1])
