@@ -27,10 +27,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group of near copies (five words, 0.8); repeated rows count once.
 
-    Documents without an id cannot be referred to and go.
+    Rows are told apart by id and text, so different texts under one id are judged
+    each for itself.  A document without an id stays unless it copies another.
     """
-    groups = near_copies.near_copy_groups(docs)
-    return docs.join(groups.filter("id = component_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    key = F.xxhash64(F.col("doc_id").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("uid"), F.col("text"))
+    groups = near_copies.near_copy_groups(keyed, id_col="uid").select(F.col("id").alias("uid"), "component_id").distinct()
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "uid")
+    first = keyed.join(groups, "uid").groupBy("component_id").agg(F.min(order).alias("first")).select("first.uid")
+    return keyed.join(first, "uid", "left_semi").dropDuplicates(["uid"]).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,14 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_texts_without_or_with_equal_ids_are_not_lost(spark):
+    # Made-up texts: two different ones under id 7, one of them a copy of document 1, and some without an id.
+    say = lambda k: " ".join(f"plain{i * k % 997}" for i in range(1, 200))
+    rows = [(1, say(1)), (7, say(1) + " end"), (7, say(2)), (7, say(2)), (8, say(3)), (8, say(4)), (None, say(5)), (None, say(6)), (None, say(4) + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+    assert found == sorted([(1, say(1)), (7, say(2)), (8, say(3)), (8, say(4)), (None, say(5)), (None, say(6))], key=str)
