@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,6 +239,7 @@ def _log_inclusion(score: float, threshold: float) -> float:
     return x if x < -30 else math.log(-math.expm1(-math.exp(min(x, 700))))
 
 
+_DECODED = 1 << 18
 _LOADED: dict[tuple, Lattices] = {}
 
 
@@ -288,17 +290,31 @@ def decode_pieces(samples: DataFrame, model_path: str, pieces_col: str = "pieces
     """Add ``decoded``: the text that each list of pieces stands for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = _lattices(model_path, 1.0)
-        spell = {i: raw for raw, (i, _) in lattices.text.items()} | {i: bytes([b]) for b, i in lattices.byte.items()}
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=model_path)
+        silent = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+        raw_of = lambda i, piece: bytes([int(piece[3:5], 16)]) if model.is_byte(i) else None if silent(i) else piece.encode()
+        spell = pa.array([raw_of(i, model.id_to_piece(i)) for i in range(model.get_piece_size())], pa.binary())
         for batch in batches:
-            texts = [b"".join(spell[i] for i in ids or []).decode().replace(_SPACE, " ")[1:] for ids in batch.column(pieces_col).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            sizes = pc.fill_null(pc.list_value_length(batch.column(pieces_col)), 0).to_numpy(zero_copy_only=False)
+            turn = np.cumsum(sizes, dtype=np.int64) // _DECODED
+            for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(turn)) + 1):
+                part = batch.slice(rows[0], len(rows)) if len(rows) else batch
+                raw = spell.take(part.column(pieces_col).flatten())
+                if raw.null_count:
+                    raise ValueError("pieces hold an id that the model does not spell")
+                limits = np.concatenate([[0], np.cumsum(sizes[rows])]).astype(np.int32)
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(limits), raw), b"").cast(pa.string())
+                texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, _SPACE, " "), 1)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in samples.schema)
     return samples.mapInArrow(run, f"{fields}, decoded string")
 
 
 def sampled_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document, with the MD5 digest of the text each decodes to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
+    samples = sample_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
+    return decode_pieces(samples, path).withColumn("decoded_md5", F.md5("decoded")).drop("decoded")

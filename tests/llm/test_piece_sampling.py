@@ -1,3 +1,4 @@
+import hashlib
 import math
 import os
 from collections import Counter
@@ -51,3 +52,12 @@ def test_draws_follow_sampling_without_replacement():
         for b in likely:
             want = turns * paths[a] * paths[b] / (1 - paths[a]) if a != b else 0
             assert abs(seen[a, b] - want) <= 5 * math.sqrt(want) + 1
+
+
+def test_documents_are_decoded_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ps, "_DECODED", 50)
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = ps.sampled_documents(spark, str(tmp_path), os.path.dirname(MODEL)).collect()
+    assert {r["doc_id"] for r in found} == set(range(len(TEXTS)))
+    for r in found:
+        assert r["decoded_md5"] == hashlib.md5((TEXTS[r["doc_id"]] or "").replace("▁", " ").encode()).hexdigest()
