@@ -19,7 +19,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -209,12 +209,17 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(_joined(parts, np.int32)))
 
 
-def _align_short(byte_path: str, piece_path: str):
+#: Turns aligned batches into others.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+CHUNK = 1 << 20
+
+
+def _align_short(byte_path: str, piece_path: str) -> Step:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = tokenizer_pair(byte_path, piece_path)
         a_bytes, b_bytes = _sizes(pairs), _sizes(pieces)
         for batch in batches:
-            for part in text_chunks(batch, "text"):
+            for part in text_chunks(batch, "text", CHUNK):
                 texts = [" " + t if t else "" for t in part.column("text").to_pylist()]
                 a, b = pairs.encode(texts), pieces.encode(texts)
                 for i, text in enumerate(texts):
@@ -315,17 +320,23 @@ def _closed_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([batch.column("number")[i:i + 1], *(_lists([v]) for v in vars(groups).values())], ["number", "a", "b", "a_size", "b_size"])
 
 
-def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text",
+                   then: Step | None = None, then_columns: str = "") -> DataFrame:
     """``doc_id, a, b, a_size, b_size`` of every row: both sides' ids, and how many of each every group takes.
 
     A space is put in front of each text.  Special tokens' strings are plain text.
     Null and empty texts, and texts that a side's tokens do not spell again exactly,
     have no tokens and no groups.  Repeated rows and ids are aligned each for itself.
+
+    ``then`` works on the aligned batches in the same Python worker and returns
+    ``doc_id`` and ``then_columns``, so that the ids need not pass through the JVM.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     long = F.coalesce(F.length("text"), F.lit(0)) > SLICE
-    short = source.filter(~long).mapInArrow(_align_short(byte_path, piece_path), f"doc_id {kind}, {GROUP_COLUMNS}")
+    align = _align_short(byte_path, piece_path)
+    columns = f"doc_id {kind}, {then_columns if then else GROUP_COLUMNS}"
+    short = source.filter(~long).mapInArrow((lambda batches: then(align(batches))) if then else align, columns)
     cut = "number long, part int, doc_id {}, text string, byte long, a_from int, a_to int, b_from int, b_to int".format(kind)
     slices = staged(source.filter(long).mapInArrow(_slice_long(byte_path, piece_path), cut), "text-slices")
     fragments = slices.drop("doc_id").repartition("number", "part").mapInArrow(_encode_slices(byte_path, piece_path), FRAGMENT_COLUMNS)
@@ -335,4 +346,5 @@ def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str
         most //= FAN_IN
     whole = fragments.mapInArrow(_closed_groups, f"number long, {GROUP_COLUMNS}")
     names = slices.filter("part = 0").select("number", "doc_id")
-    return short.unionByName(names.join(whole, "number").drop("number"))
+    whole = names.join(whole, "number").drop("number")
+    return short.unionByName(whole.mapInArrow(then, columns) if then else whole)

@@ -135,14 +135,14 @@ def _judge(docs: pa.Table, known: pa.Table) -> pa.Table:
     return kept.append_column("n_best", total(uses * best[at] if len(at) else uses)).append_column("count_sum", total(uses * holders[at] if len(at) else uses))
 
 
-def link_documents(aligned: DataFrame) -> DataFrame:
-    """``doc_id, n_a, n_b, n_groups, n_links, groups_sha256, n_best, count_sum`` of every aligned row.
+def link_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """``doc_id, n_a, n_b, n_groups, n_links, groups_sha256, n_best, count_sum`` of every row with ``doc_id`` and ``text``.
 
-    A pair's count is how many rows hold it linked.  ``n_best`` counts links whose
+    :func:`~panelwise.llm.alignment.aligned_tokens` says which texts have tokens.  A pair's count is how many rows hold it linked.  ``n_best`` counts links whose
     pair no other pair of the same first-side id beats; ties count as well.
     """
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    linked = staged(aligned.mapInArrow(_link, f"doc_id {kind}, {LINK_COLUMNS}"), "token-links")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    linked = staged(aligned_tokens(docs, byte_path, piece_path, then=_link, then_columns=LINK_COLUMNS), "token-links")
     asked = linked.select("block", F.explode(F.arrays_zip("asked", "holders")).alias("p")).select("block", "p.asked", "p.holders")
     counts = staged(asked.groupBy(F.col("asked").alias("pair")).agg(F.sum("holders").alias("holders")), "pair-counts")
     first = F.shiftright("pair", 15).alias("first")
@@ -150,8 +150,8 @@ def link_documents(aligned: DataFrame) -> DataFrame:
     highest = counts.groupBy(first).agg(F.max("holders").alias("highest"))
     judged = counts.withColumn("first", first).join(F.broadcast(highest), "first").select("pair", "holders", (F.col("holders") == F.col("highest")).cast("long").alias("best"))
     answers = asked.select(F.col("block").alias("asking"), F.col("asked").alias("pair")).join(judged, "pair")
-    docs = linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "block", "pairs", "uses")
-    return docs.groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(
+    rows = linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "block", "pairs", "uses")
+    return rows.groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(
         _judge, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long"
     )
 
@@ -160,4 +160,4 @@ def linked_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     """Every document's aligned groups and links between a byte-level and a SentencePiece tokenizer."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return link_documents(aligned_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")))
+    return link_documents(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

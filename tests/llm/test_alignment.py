@@ -61,9 +61,11 @@ def plain_version(rows):
 def test_links_equal_plain_version(spark):
     rows = [(i if i % 5 else None, t) for i, t in enumerate(TEXTS + TEXTS[:12])]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, pairs string")
-    got = token_links.link_documents(alignment.aligned_tokens(docs, BYTES, PIECES)).collect()
+    got = token_links.link_documents(docs, BYTES, PIECES).collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, plain_version(rows)))
-    assert token_links.link_documents(alignment.aligned_tokens(docs.limit(0), BYTES, PIECES)).count() == 0
+    aligned = {r["doc_id"]: r for r in alignment.aligned_tokens(docs.filter("doc_id < 14"), BYTES, PIECES).collect()}
+    assert all(len(aligned[r["doc_id"]]["b"]) == r["n_b"] == sum(aligned[r["doc_id"]]["b_size"]) for r in got if r["doc_id"] in aligned and r["doc_id"] < 12)
+    assert token_links.link_documents(docs.limit(0), BYTES, PIECES).count() == 0
 
 
 @needs_files
