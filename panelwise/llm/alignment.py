@@ -267,16 +267,17 @@ def _slice_long(byte_path: str, piece_path: str):
 
 _OPEN = ("a", "a_end", "b", "b_end")
 FRAGMENT_COLUMNS = ", ".join(
-    ["number long", "part int", "valid boolean", "cut boolean"] + [f"{where}_{c} array<long>" for where in ("head", "tail") for c in _OPEN]
+    ["doc_id {}", "number long", "part int", "valid boolean", "cut boolean"] + [f"{where}_{c} array<long>" for where in ("head", "tail") for c in _OPEN]
     + [f"{c} array<int>" for c in ("a", "b", "a_size", "b_size")]
 )
 
 
-def _fragment_row(number: int, part: int, valid: bool, f: Fragment) -> pa.RecordBatch:
+def _fragment_row(doc_id: pa.Scalar, number: int, part: int, valid: bool, f: Fragment) -> pa.RecordBatch:
     long = [pa.array([v], pa.list_(pa.int64())) for side in (f.head, f.tail) for v in vars(side).values()]
     short = [pa.array([v.astype(np.int32)], pa.list_(pa.int32())) for v in vars(f.groups).values()]
     names = [c.split()[0] for c in FRAGMENT_COLUMNS.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part], pa.int32()), pa.array([valid]), pa.array([f.cut]), *long, *short], names)
+    own = pa.array([doc_id.as_py()], doc_id.type)
+    return pa.RecordBatch.from_arrays([own, pa.array([number]), pa.array([part], pa.int32()), pa.array([valid]), pa.array([f.cut]), *long, *short], names)
 
 
 def _fragment(row: pa.Table, i: int) -> Fragment:
@@ -292,14 +293,14 @@ def _encode_slices(byte_path: str, piece_path: str):
         sides = tokenizer_pair(byte_path, piece_path)
         sizes = [_sizes(side) for side in sides]
         for batch in batches:
-            for row in batch.to_pylist():
+            for doc_id, row in zip(batch.column("doc_id"), batch.to_pylist()):
                 runs, valid = [], True
                 for name, side, size in zip("ab", sides, sizes):
                     text = row["text"][row[f"{name}_from"]:row[f"{name}_to"]]
                     ids = side.encode([text])[0].astype(np.int64)
                     valid &= _spelling(side, ids) == text.encode()
                     runs += [ids, _ends(ids, size, row["byte"] + len(row["text"][:row[f"{name}_from"]].encode()))]
-                yield _fragment_row(row["number"], row["part"], valid, Fragment.of(Open(*runs)))
+                yield _fragment_row(doc_id, row["number"], row["part"], valid, Fragment.of(Open(*runs)))
 
     return run
 
@@ -309,7 +310,7 @@ def _join_neighbours(table: pa.Table) -> pa.Table:
     table = table.sort_by("part")
     valid = all(table.column("valid").to_pylist())
     total = functools.reduce(lambda x, y: x + y, (_fragment(table, i) for i in range(table.num_rows))) if valid else Fragment()
-    return pa.Table.from_batches([_fragment_row(table.column("number")[0].as_py(), table.column("part")[0].as_py() // FAN_IN, valid, total)])
+    return pa.Table.from_batches([_fragment_row(table.column("doc_id")[0], table.column("number")[0].as_py(), table.column("part")[0].as_py() // FAN_IN, valid, total)])
 
 
 def _closed_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,7 +318,7 @@ def _closed_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         table = pa.Table.from_batches([batch])
         for i in range(batch.num_rows):
             groups = _fragment(table, i).closed() if table.column("valid")[i].as_py() else Groups()
-            yield pa.RecordBatch.from_arrays([batch.column("number")[i:i + 1], *(_lists([v]) for v in vars(groups).values())], ["number", "a", "b", "a_size", "b_size"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:i + 1], *(_lists([v]) for v in vars(groups).values())], ["doc_id", "a", "b", "a_size", "b_size"])
 
 
 def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -339,12 +340,12 @@ def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str
     short = source.filter(~long).mapInArrow((lambda batches: then(align(batches))) if then else align, columns)
     cut = "number long, part int, doc_id {}, text string, byte long, a_from int, a_to int, b_from int, b_to int".format(kind)
     slices = staged(source.filter(long).mapInArrow(_slice_long(byte_path, piece_path), cut), "text-slices")
-    fragments = slices.drop("doc_id").repartition("number", "part").mapInArrow(_encode_slices(byte_path, piece_path), FRAGMENT_COLUMNS)
+    kinds = FRAGMENT_COLUMNS.format(kind)
+    fragments = slices.repartition("number", "part").mapInArrow(_encode_slices(byte_path, piece_path), kinds)
     most = slices.agg(F.max("part")).first()[0] or 0
     while most:
-        fragments = fragments.groupBy("number", F.floor(F.col("part") / FAN_IN).alias("neighbours")).applyInArrow(_join_neighbours, FRAGMENT_COLUMNS)
+        fragments = fragments.groupBy("number", F.floor(F.col("part") / FAN_IN).alias("neighbours")).applyInArrow(_join_neighbours, kinds)
         most //= FAN_IN
-    whole = fragments.mapInArrow(_closed_groups, f"number long, {GROUP_COLUMNS}")
-    names = slices.filter("part = 0").select("number", "doc_id")
-    whole = names.join(whole, "number").drop("number")
-    return short.unionByName(whole.mapInArrow(then, columns) if then else whole)
+    # Written, so that no task runs several Python workers at once.
+    whole = staged(fragments, "text-fragments").mapInArrow((lambda batches: then(_closed_groups(batches))) if then else _closed_groups, columns)
+    return short.unionByName(whole)
