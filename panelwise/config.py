@@ -312,6 +312,7 @@ DEFAULT_PRESET = PanelPreset()
 # Names of the raw tables a run reads.
 SHEETS_TABLE = "assessment_sheets"
 LEGACY_TABLE = "legacy_wide"
+FILES_TABLE = "source_files"
 STUDENTS_TABLE = "tb_aluno"
 LESSONS_TABLE = "tb_diario_aula"
 ATTENDANCE_TABLE = "tb_diario_frequencia"

@@ -128,13 +128,22 @@ def sheet_rows(sheets: DataFrame, aliases: dict | None = None) -> DataFrame:
     return out.where(F.col(config.ENTITY).isNotNull())
 
 
+def file_order(path: str = "path", line: str = "line") -> Column:
+    """Order of lines over many files: by path, then by line."""
+    return F.struct(
+        F.lit(0).alias("priority"), F.lit(0).cast("long").alias("pos"),
+        F.col(path).alias("source"), F.lpad(F.col(line).cast("string"), 19, "0").alias("part"),
+    )
+
+
 def legacy_rows(legacy: DataFrame, aliases: dict | None = None,
-                order_column: str = "ROW_NO", name_column: str = "NOME") -> DataFrame:
+                order_column: str = "ROW_NO", name_column: str = "NOME", order: Column | None = None) -> DataFrame:
     """Legacy wide rows -> three canonical rows each (one per year), not yet de-duplicated.
 
     The key comes from the name (``entity_key_from_name``); rows without a name
     are dropped.  Every remaining row yields all years, even when that year's
     columns are all NULL.  One scan: the years are stacked with ``inline``.
+    ``order`` replaces the order by ``order_column``.
     """
     aliases = aliases or config.LEGACY_ALIASES
     # Normalise column names on the driver (schema metadata only); the first
@@ -145,7 +154,12 @@ def legacy_rows(legacy: DataFrame, aliases: dict | None = None,
     name_src = by_norm.get(header_key(name_column))
     if name_src is None:
         raise ValueError(f"legacy export has no {name_column} column for the student key")
-    order_src = by_norm.get(header_key(order_column), order_column)
+    if order is None:
+        order_src = by_norm.get(header_key(order_column), order_column)
+        order = F.struct(
+            F.lit(0).alias("priority"), F.col(f"`{order_src}`").cast("long").alias("pos"),
+            F.lit("").alias("source"), F.lit("").alias("part"),
+        )
 
     per_year = []
     for year, mapping in aliases.items():
@@ -156,11 +170,7 @@ def legacy_rows(legacy: DataFrame, aliases: dict | None = None,
         values["ra"] = entity_key_from_name(F.col(f"`{name_src}`"))
         per_year.append(F.struct(*canonical_projection(values, F.lit(year))))
     stacked = legacy.where(F.col(f"`{name_src}`").isNotNull()).select(
-        F.inline(F.array(*per_year)),
-        F.struct(
-            F.lit(0).alias("priority"), F.col(f"`{order_src}`").cast("long").alias("pos"),
-            F.lit("").alias("source"), F.lit("").alias("part"),
-        ).alias(ORDER_COL),
+        F.inline(F.array(*per_year)), order.alias(ORDER_COL),
     )
     return stacked
 

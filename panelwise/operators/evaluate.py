@@ -13,8 +13,6 @@ probabilities and a rule-based stand-in score are evaluated the same way.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,6 +205,22 @@ def class_report(df: DataFrame, threshold: float, label: str = "label", score: s
     )))
 
 
+def calibration(df: DataFrame, label: str = "label", score: str = "score", bands: int = 10) -> DataFrame:
+    """Mean score against observed rate, both in percent, in equal score bands; empty ones are kept.
+
+    A band holds scores from its lower limit up to but not including the next; the last holds 1 too.
+    """
+    # Compared with the limits themselves: score * bands could round up into the next band.
+    limits = F.array(*[F.lit(k / bands) for k in range(1, bands)])
+    band = F.size(F.filter(limits, lambda limit: limit <= F.col(score)))
+    found = df.groupBy(band.alias("faixa")).agg(
+        F.count("*").alias("registros"), (100 * F.avg(score)).alias("score_medio_pct"), (100 * F.avg(label)).alias("taxa_observada"))
+    every = df.sparkSession.range(bands).select(F.col("id").cast("int").alias("faixa"))
+    return every.join(found, "faixa", "left").select(
+        "faixa", F.coalesce("registros", F.lit(0)).alias("registros"), "score_medio_pct", "taxa_observada",
+        (F.col("score_medio_pct") - F.col("taxa_observada")).alias("diferenca"))
+
+
 def stratified_split(df: DataFrame, label: str = "target_risco", test_share: float = 0.25,
                      seed: int = 42, key=config.KEY) -> DataFrame:
     """Adds ``side`` ('train'/'test'): exactly ceil(n_c * test_share) test rows per class.
@@ -222,7 +236,3 @@ def stratified_split(df: DataFrame, label: str = "target_risco", test_share: flo
     quota = F.ceil(F.col("_nc") * F.lit(test_share) - F.lit(1e-9))
     side = F.when(F.col("_r") <= quota, F.lit("test")).otherwise(F.lit("train"))
     return ranked.select(*df.columns, side.alias("side"))
-
-
-def test_quota(n: int, share: float = 0.25) -> int:
-    return int(math.ceil(n * share - 1e-9))

@@ -7,12 +7,17 @@ expressions, then ``VectorAssembler`` builds a sparse feature vector, and
 MLlib trains the models in distributed jobs.
 
 Class balance uses global weights ``n / (2 * n_class)`` as a ``weightCol``.
+
+A forest draws its samples by partition and row, so training rows are first dealt
+to partitions by a hash of their values and sorted: the same rows give the same
+model, whatever files or shuffle settings they come from.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+import math
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -51,7 +56,7 @@ class Preprocessor:
         return df.select("*", *cols)
 
     def to_json(self) -> str:
-        return json.dumps(self.__dict__, default=str)
+        return json.dumps(asdict(self))
 
 
 def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: list[str],
@@ -91,13 +96,29 @@ def select_features(df: DataFrame, numeric=None, categorical=None, leakage=None,
             [c for c in categorical if c in present and c not in banned])
 
 
+# Training rows a partition holds at most, on average; small tables still use eight.
+ROWS_PER_PARTITION = 50_000
+WEIGHT_STEPS = 1 << 16
+
+
+def in_data_order(df: DataFrame) -> DataFrame:
+    """Deal and sort rows by their values alone; equal rows are interchangeable."""
+    parts = max(8, math.ceil(df.count() / ROWS_PER_PARTITION))
+    keyed = df.withColumn("_deal", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return keyed.repartition(parts, "_deal").sortWithinPartitions("_deal").drop("_deal")
+
+
 def balanced_weights(df: DataFrame, label: str = "target_risco") -> DataFrame:
-    """Adds ``weight`` = n / (2 * rows of the row's class)."""
+    """Adds ``weight`` = n / (2 * rows of the row's class), rounded to 1 / ``WEIGHT_STEPS``.
+
+    Sums of such weights are exact in any order, so tasks that end in another order
+    cannot tip a close split.
+    """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     total = df.agg(F.count(F.lit(1)).alias("_n"), F.lit(1).alias("_j"))
     # Both statistics tables have at most two rows.
     w = counts.withColumn("_j", F.lit(1)).join(F.broadcast(total), "_j").select(
-        label, (F.col("_n") / (2.0 * F.col("_nc"))).alias("weight"))
+        label, (F.round(WEIGHT_STEPS * F.col("_n") / (2.0 * F.col("_nc"))) / WEIGHT_STEPS).alias("weight"))
     return df.join(F.broadcast(w), label, "inner")
 
 
@@ -163,11 +184,18 @@ class FittedModel:
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
             "overwrite").text(f"{path}/meta")
 
+    @classmethod
+    def load(cls, spark, path: str) -> tuple[FittedModel, dict]:
+        """A saved model and its record, with whatever ``extra`` was saved."""
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        return cls(Preprocessor(**meta["preprocessor"]), PipelineModel.load(f"{path}/pipeline"), meta["features"]), meta
+
 
 def _prepare(train: DataFrame, numeric, categorical, scale, label):
     numeric, categorical = select_features(train, numeric, categorical, label=label)
     pre = fit_preprocessor(train, numeric, categorical, scale=scale)
-    data = balanced_weights(pre.transform(train), label).withColumn("label", F.col(label).cast("double"))
+    # Last, as Spark drops a sort below a join.
+    data = in_data_order(balanced_weights(pre.transform(train), label)).withColumn("label", F.col(label).cast("double"))
     return pre, data
 
 
@@ -215,7 +243,7 @@ def regression_importance(df: DataFrame, features: list[str], target: str, num_t
                           seed: int = 42, max_depth: int = 30) -> list[tuple[str, float]]:
     """Impurity importances of a regression forest (all features tried at each split)."""
     pre = fit_preprocessor(df, features, [], scale=False)
-    data = pre.transform(df).withColumn("label", F.col(target).cast("double"))
+    data = in_data_order(pre.transform(df)).withColumn("label", F.col(target).cast("double"))
     assembler = VectorAssembler(inputCols=[f"num_{c}" for c in pre.numeric], outputCol="features")
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, seed=seed,
                                featureSubsetStrategy="all", maxDepth=max_depth, maxBins=64,

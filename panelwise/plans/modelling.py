@@ -3,13 +3,16 @@
 As in the workflow this reproduces, the operating threshold is tuned on the
 test side, the forest is the chosen model, and historical scores come from
 the refit on all labelled rows (so they are in-sample).  The evaluation
-operators take score columns, so an out-of-sample variant only changes
-which rows are scored.
+operators take score columns, so the out-of-sample variant only changes
+which rows are scored: ``cross_fitted_scores``.
 """
 
 from __future__ import annotations
 
+import functools
 import posixpath
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from panelwise.functions.categories import standard_phase
 from panelwise.operators import evaluate, labels, models
 from panelwise.operators.analyses import ranked_importances
 from panelwise.plans import ingest
-from panelwise.session import checkpoint_dir
+from panelwise.session import checkpoint_dir, materialize
 
 LABEL = "target_risco"
 
@@ -108,32 +111,126 @@ SCORED_COLUMNS = labels.GOLD_COLUMNS + [
 ]
 
 
-def scored_table(spark: SparkSession, base_dir: str, save_model: bool = True) -> DataFrame:
-    """Refit the forest on all training-year Gold rows and score them plus Silver of the scoring year."""
-    silver = ingest.silver(spark, base_dir)
-    gold = labels.build_gold(silver)
-    train_all = training_rows(spark, base_dir, gold).cache()
-    split = split_rows(train_all)
+@dataclass
+class RiskModel:
+    """The forest refitted on all labelled rows, with the threshold chosen on held-out ones."""
+
+    forest: models.FittedModel
+    threshold: float
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.forest.save(spark, path, {"threshold": self.threshold})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RiskModel:
+        forest, meta = models.FittedModel.load(spark, path)
+        return cls(forest, float(meta["threshold"]))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Rows with score, threshold, flag and percentage."""
+        s = F.col("score_risco")
+        return self.forest.score(rows).select(
+            "*", F.lit(self.threshold).alias("threshold_modelo"),
+            (s >= F.lit(self.threshold)).cast("int").alias("pred_risco_threshold"), (100.0 * s).alias("score_risco_pct"),
+        )
+
+
+def fit_risk_model(gold: DataFrame) -> RiskModel:
+    """Choose the threshold on the test side of the split, then refit on all training years."""
+    rows = training_rows(gold.sparkSession, "", gold).cache()
+    split = split_rows(rows)
     first_fit = models.train_forest(split.where(F.col("side") == "train"))
     threshold = choose_threshold(first_fit.score(split.where(F.col("side") == "test")))
-    final = models.train_forest(train_all)
-    if save_model:
-        final.save(spark, output_dir(spark, "models/random_forest_refit"), {"threshold": threshold})
-    hist = final.score(train_all).withColumn("tipo_base_score", F.lit(config.SCORED_HISTORY_TAG))
-    app = final.score(scoring_rows(spark, base_dir, silver)).withColumn(
-        "tipo_base_score", F.lit(config.SCORED_APPLICATION_TAG))
-    both = hist.unionByName(app, allowMissingColumns=True)
-    s = F.col("score_risco")
-    out = both.select(
-        *[c for c in SCORED_COLUMNS if c not in ("threshold_modelo", "pred_risco_threshold", "score_risco_pct")],
-        F.lit(threshold).alias("threshold_modelo"),
-        (s >= F.lit(threshold)).cast("int").alias("pred_risco_threshold"),
-        (100.0 * s).alias("score_risco_pct"),
-    )
-    return out.select(*SCORED_COLUMNS)
+    fitted = RiskModel(models.train_forest(rows), threshold)
+    rows.unpersist()
+    return fitted
+
+
+def score_panel(model: RiskModel, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Scored table: Gold rows of the training years and Silver rows of the scoring year."""
+    spark = silver.sparkSession
+    history = model.score(training_rows(spark, "", gold)).withColumn("tipo_base_score", F.lit(config.SCORED_HISTORY_TAG))
+    latest = model.score(scoring_rows(spark, "", silver)).withColumn("tipo_base_score", F.lit(config.SCORED_APPLICATION_TAG))
+    return history.unionByName(latest, allowMissingColumns=True).select(*SCORED_COLUMNS)
+
+
+def published_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[DataFrame, RiskModel]:
+    """Fit, score and write the scored table by year beside its model, then read it back."""
+    out_dir = out_dir or output_dir(spark, f"scores/{uuid.uuid4().hex}")
+    silver = ingest.silver(spark, base_dir)
+    gold = labels.build_gold(silver)
+    model = fit_risk_model(gold)
+    model.save(spark, posixpath.join(out_dir, "model"))
+    path = posixpath.join(out_dir, "scored")
+    score_panel(model, silver, gold).write.mode("overwrite").partitionBy(config.PERIOD).parquet(path)
+    return spark.read.parquet(path).select(*SCORED_COLUMNS), model
 
 
-def refit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
+def refit_and_score(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scored table: labelled history and the scoring year, with threshold and flag."""
-    return scored_table(spark, base_dir)
+    return published_scores(spark, base_dir, out_dir)[0]
+
+
+# ------------------------------------------------------------ held-out scores
+
+def with_folds(rows: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Adds ``fold`` (1 to ``folds``); all rows of a student share one."""
+    return rows.withColumn("fold", (F.pmod(F.xxhash64(F.lit(seed), F.col(config.ENTITY)), F.lit(folds)) + 1).cast("int"))
+
+
+def cross_fitted_scores(rows: DataFrame, folds: int = 5, params: config.ForestParams | None = None) -> DataFrame:
+    """Scores of labelled rows by forests that saw no row of the same student.
+
+    Imputation and categories are fitted without the scored fold as well.  A fold's
+    threshold comes from the other folds' scores.
+    """
+    dealt = with_folds(rows, folds).cache()
+    present = sorted(r["fold"] for r in dealt.select("fold").distinct().collect())
+    parts = []
+    for k in present:
+        others = dealt.where(F.col("fold") != k)
+        model = models.train_forest(others, params=params)
+        parts.append(model.score(dealt.where(F.col("fold") == k)).select(*config.KEY, LABEL, "fold", "score_risco"))
+    # Scores feed all thresholds, so the forests run over the rows once.
+    scored = materialize(functools.reduce(DataFrame.unionByName, parts))
+    dealt.unpersist()
+    # One row a fold.
+    thresholds = [(k, choose_threshold(scored.where(F.col("fold") != k))) for k in present]
+    chosen = F.broadcast(rows.sparkSession.createDataFrame(thresholds, "fold int, threshold_modelo double"))
+    flag = (F.col("score_risco") >= F.col("threshold_modelo")).cast("int")
+    return scored.join(chosen, "fold").select(*config.KEY, LABEL, "fold", "score_risco", "threshold_modelo", flag.alias("pred_risco_threshold"))
+
+
+def out_of_sample_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every labelled student-year scored by a forest that never saw that student; written by year."""
+    path = out_dir or output_dir(spark, f"out_of_sample/{uuid.uuid4().hex}")
+    scores = cross_fitted_scores(training_rows(spark, base_dir))
+    scores.write.mode("overwrite").partitionBy(config.PERIOD).parquet(path)
+    return spark.read.parquet(path).select(*scores.columns)
+
+
+def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated risk against observed outcomes in ten score bands, from held-out scores."""
+    return evaluate.calibration(out_of_sample_scores(spark, base_dir), LABEL, "score_risco")
+
+
+def backtest_next_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both models trained on the first labelled year and judged on the next."""
+    first, last = config.TRAIN_PERIODS
+    rows = training_rows(spark, base_dir).cache()
+    train, test = rows.where(F.col(config.PERIOD) == first), rows.where(F.col(config.PERIOD) == last)
+    sizes = rows.agg(*[x for name, year in (("treino", first), ("teste", last)) for x in (
+        F.count_if(F.col(config.PERIOD) == year).alias(f"registros_{name}"),
+        (100 * F.avg(F.when(F.col(config.PERIOD) == year, F.col(LABEL)))).alias(f"taxa_risco_{name}"))])
+    metrics = [_metrics_row(name, fit(train).score(test)) for name, fit in (("logistic", models.train_logistic), ("random_forest", models.train_forest))]
+    return metrics[0].unionByName(metrics[1]).crossJoin(F.broadcast(sizes)).select(
+        "model", "registros_treino", "registros_teste", "taxa_risco_treino", "taxa_risco_teste",
+        "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "flagged",
+    )
+
 
+def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and label rate on each side of the split."""
+    side = F.when(F.col("side") == "train", "treino").otherwise("teste")
+    return stratified_split(spark, base_dir).groupBy(side.alias("amostra")).agg(
+        F.count("*").alias("registros"), (100 * F.avg(LABEL)).alias("taxa_risco"))

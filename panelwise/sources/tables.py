@@ -2,22 +2,24 @@
 
 Tables are Parquet by default (one dataset per table, ``<base>/<name>.parquet``).
 ``locate_tables`` finds tables by name anywhere under a folder tree, the way
-exports land in nested folders; ``read_delimited`` reads CSV exports as
-all-text columns with the usual missing-value tokens turned into NULL.
+exports land in nested folders; ``parse_exports`` reads delimited exports that
+arrive as whole files, each with a header line of its own.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import posixpath
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import csv as pa_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.session import tune_session
 
-# Text that CSV exports use for a missing value.
-NA_TOKENS = ["", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None", "<NA>", "-NaN", "n/a"]
-
 # Folder names that mark the preferred copy when a table appears twice.
 _STORE = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 PREFERRED_FOLDER_HINT = "originais anonimizados"
@@ -93,15 +95,38 @@ def locate_tables(spark: SparkSession, base_dir: str, names: list[str]) -> dict[
     return located
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Header CSV with every column read as text and missing-value tokens as NULL."""
-    df = spark.read.option("header", True).option("sep", sep).option("escape", '"').option(
-        "inferSchema", False
-    ).csv(path)
-    return df.select(*[
-        F.when(F.col(f"`{c}`").isin(NA_TOKENS), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")).alias(c)
-        for c in df.columns
-    ])
+def parse_exports(files: DataFrame, columns: list[str], sep: str = ";") -> DataFrame:
+    """Lines of delimited ``(path, content)`` files as text columns, with ``path`` and ``line`` (from 1).
+
+    Each UTF-8 file has a header line of its own; columns it lacks are NULL and
+    others are left out.  Empty fields are NULL, other text keeps its white space.
+    Files are parsed in bounded blocks.
+    """
+    schema = pa.schema([("path", pa.string()), ("line", pa.int64()), *((c, pa.string()) for c in columns)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                data = content.as_py().removeprefix(b"\xef\xbb\xbf")
+                if not data.strip():
+                    continue
+                names = next(csv.reader(io.StringIO(data.split(b"\n", 1)[0].decode()), delimiter=sep))
+                blocks = pa_csv.open_csv(
+                    pa.BufferReader(data), parse_options=pa_csv.ParseOptions(delimiter=sep, newlines_in_values=True),
+                    convert_options=pa_csv.ConvertOptions(
+                        column_types=dict.fromkeys(names, pa.string()), strings_can_be_null=True, null_values=[""],
+                        include_columns=columns, include_missing_columns=True,
+                    ),
+                )
+                seen = 0
+                for block in blocks:
+                    line = pa.array(range(seen + 1, seen + block.num_rows + 1), pa.int64())
+                    seen += block.num_rows
+                    own = pa.array([path.as_py()] * block.num_rows, pa.string())
+                    yield pa.RecordBatch.from_arrays([own, line, *(block.column(c).cast(pa.string()) for c in columns)], schema=schema)
+
+    fields = ", ".join(f"`{c}` string" for c in columns)
+    return files.select("path", "content").mapInArrow(run, f"path string, line long, {fields}")
 
 
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
