@@ -200,18 +200,49 @@ MEASURE_RANGES: dict[str, tuple[float, float]] = {
 PERIOD_RANGE = (2020, 2035)
 
 
+@dataclass(frozen=True)
+class Worsening:
+    """A change until the next observation that counts as getting worse."""
+
+    measure: str
+    # +1 when a rise is worse, -1 when a fall is.
+    direction: int
+    # Least size of the change; 0 stands for any.
+    by: float = 0.0
+
+
 @dataclass(frozen=True)
 class LabelRule:
-    """Forward-looking deterioration rule.
+    """A row is labelled 1 when any of the changes happens until the student's next observation."""
 
-    A row is labelled 1 when, at the entity's next observation, ``ida`` drops
-    by at least ``ida_drop``, ``ian`` rises by at least ``ian_rise`` or
-    ``defasagem`` rises at all.
-    """
+    changes: tuple[Worsening, ...] = (Worsening("ida", -1, 0.7), Worsening("ian", 1, 0.7), Worsening("defasagem", 1))
+    # Take next values from the following calendar year only.
+    next_year_only: bool = False
 
-    ida_drop: float = 0.7
-    ian_rise: float = 0.7
-    next_columns: tuple[str, ...] = ("ida", "ian", "defasagem")
+    @property
+    def measures(self) -> list[str]:
+        return [c.measure for c in self.changes]
+
+
+@dataclass(frozen=True)
+class Corrections:
+    """Known flaws of the sources and the label that a build can put right; all are off by default."""
+
+    # Leave out legacy student-years that hold nothing beyond name and institution.
+    drop_empty_periods: bool = False
+    # Of several cells for one field, take the leftmost that holds a value.
+    coalesce_aliases: bool = False
+    # Fill a winning row's gaps from the other source.
+    coalesce_fields: bool = False
+    # Label against the following calendar year, not across gaps.
+    max_gap: bool = False
+    # A falling adequacy indicator is worse, as its bands say.
+    ian_queda: bool = False
+
+    def label_rule(self) -> LabelRule:
+        ian = Worsening("ian", -1 if self.ian_queda else 1, 0.7)
+        changes = tuple(ian if c.measure == "ian" else c for c in LabelRule().changes)
+        return LabelRule(changes, next_year_only=self.max_gap)
 
 
 # Gold drops these Silver columns and median-fills these.
@@ -272,6 +303,23 @@ FACTOR_NEUTRAL_STD_SHARE = 0.15
 FACTOR_NEUTRAL_MIN = 0.2
 FACTOR_CLASS_ORDER = {"attention": 0, "neutral": 1, "positive": 2}
 
+# What staff read on a factor's card: its name and a hint on what it is.
+FACTOR_TEXTS = {
+    "idade": ("Idade", "Anos completos no ano de referência."),
+    "inde": ("Índice geral do aluno", "Resume os demais indicadores em uma só nota."),
+    "ian": ("Adequação ao nível", "Diz se a fase do aluno combina com a sua idade escolar."),
+    "ida": ("Desempenho acadêmico", "Vem das notas nas avaliações do ano."),
+    "ieg": ("Engajamento", "Mede a participação e a entrega de tarefas."),
+    "iaa": ("Autoavaliação", "É como o próprio aluno se avalia."),
+    "ips": ("Aspectos psicossociais", "Reúne a leitura da equipe sobre convívio e família."),
+    "ipp": ("Aspectos psicopedagógicos", "Reúne a leitura da equipe sobre o modo de aprender."),
+    "ipv": ("Ponto de virada", "Mostra quanto o aluno se apropriou do programa."),
+    "defasagem": ("Defasagem", "Compara a fase atual com a fase ideal."),
+    "matematica": ("Matemática", "Nota de matemática no ano."),
+    "portugues": ("Português", "Nota de português no ano."),
+}
+FACTOR_READINGS = {"attention": "Pede atenção", "neutral": "Dentro do esperado", "positive": "Sinal favorável"}
+
 # Threshold grid and recall floor for choosing an operating point.
 THRESHOLD_GRID = [0.3, 0.4, 0.5, 0.6, 0.7]
 RECALL_FLOOR = 0.80

@@ -113,6 +113,24 @@ def as_percent(share: Column, places: int = 1) -> Column:
     return F.concat(F.format_number(F.bround(share * 100.0, places), places), F.lit("%"))
 
 
+def one_decimal(value: Column, sign: bool = False) -> Column:
+    """A double as text with one decimal, rounded from its exact value, ties to even.
+
+    Casting to a decimal first would round the shortest text instead, so 0.35, which is
+    a little less, would become 0.4.  Twenty times the value is compared with the odd number in
+    the middle of two tenths; its two halves of 26 bits multiply without rounding.
+    """
+    size = F.abs(value)
+    tenths = F.floor(size * 10)
+    shifted = size * 134217729.0
+    high = shifted - (shifted - size)
+    past = (high * 20 - (tenths * 2 + 1)) + (size - high) * 20
+    tenths = tenths + F.when((past > 0) | ((past == 0) & (tenths % 2 == 1)), 1).otherwise(0)
+    minus = value.cast("string").startswith("-")  # also of -0.0
+    mark = F.when(minus, "-").otherwise("+" if sign else "")
+    return F.when(value.isNotNull(), F.concat(mark, F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string")))
+
+
 def signed(value: Column, places: int = 1) -> Column:
     """A number as text with an explicit sign, like '+0.5' or '-1.2'."""
     r = F.bround(value, places)

@@ -1,12 +1,13 @@
-"""Attendance audits over the largest table: entry lag and distinct students per year."""
+"""Attendance over the largest table: entry lag, distinct students, and runs of missed days."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise import config
-from panelwise.functions.parse import date_from_text
+from panelwise.functions.parse import date_from_text, normalized_status
+from panelwise.operators.features import entity_key_map
 
 P = config.PERIOD
 
@@ -45,3 +46,26 @@ def approx_distinct_students(attendance: DataFrame, lessons: DataFrame, rsd: flo
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("IdAluno", rsd).alias("students"),
     )
+
+
+def absence_streaks(students: DataFrame, lessons: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Per student-year: lesson days, missed days and the longest run of missed days in a row.
+
+    A day is attended if any of its records says so, missed if none does and any
+    says absent; other days neither count nor break a run.  Of equal runs the
+    earliest counts.
+    """
+    status = normalized_status(F.col("StPresencaFalta"))
+    # Per student id first: the catch-all id shrinks to one row a day in every task.
+    days = attendance.where(F.col("IdAluno").isNotNull()).join(lessons_with_dates(lessons), "IdDiarioAula").groupBy("IdAluno", P, "lesson_date").agg(
+        F.max(status == "P").alias("attended"), F.max(status.startswith("F")).alias("absent"))
+    keyed = days.join(entity_key_map(students), "IdAluno").groupBy(config.ENTITY, P, "lesson_date").agg(
+        F.max("attended").alias("attended"), F.max("absent").alias("absent")).where("attended or absent")
+    # A student-year has at most 366 days.  Missed days since the same attended day are one run.
+    year = Window.partitionBy(config.ENTITY, P).orderBy("lesson_date")
+    runs = keyed.withColumn("run", F.count_if("attended").over(year)).groupBy(config.ENTITY, P, "run").agg(
+        F.count("*").alias("days"), F.count_if(~F.col("attended")).alias("missed"),
+        F.min(F.when(~F.col("attended"), F.col("lesson_date"))).alias("first"), F.max(F.when(~F.col("attended"), F.col("lesson_date"))).alias("last"))
+    longest = F.max_by(F.struct("missed", "first", "last"), F.struct("missed", (-F.col("run")).alias("earliest")))
+    return runs.groupBy(config.ENTITY, P).agg(F.sum("days").alias("dias"), F.sum("missed").alias("dias_falta"), longest.alias("run")).select(
+        config.ENTITY, P, "dias", "dias_falta", F.col("run.missed").alias("maior_sequencia"), F.col("run.first").alias("inicio"), F.col("run.last").alias("fim"))

@@ -82,7 +82,13 @@ def canonical_projection(values: dict[str, Column], period: Column) -> list[Colu
     return out
 
 
-def sheet_rows(sheets: DataFrame, aliases: dict | None = None) -> DataFrame:
+def first_value(field: str, headers: list[str]) -> Column:
+    """The leftmost cell under any of the headers whose converted value is not NULL."""
+    cells = F.filter("cells", lambda c: c["header"].isin(headers))
+    return F.get(F.filter(F.transform(cells, lambda c: _typed(field, c["value"])), lambda v: v.isNotNull()), F.lit(0))
+
+
+def sheet_rows(sheets: DataFrame, aliases: dict | None = None, coalesce_aliases: bool = False) -> DataFrame:
     """Sheet rows -> canonical rows plus an ``_order`` column, not yet de-duplicated.
 
     Each header is normalised and looked up in its year's alias map; for every
@@ -94,6 +100,8 @@ def sheet_rows(sheets: DataFrame, aliases: dict | None = None) -> DataFrame:
     headers as typed map to it, so a field's cell is found with plain
     ``array_position`` calls (the leftmost match via ``least``) and no
     per-cell lambda: the projection stays in generated code.
+
+    With ``coalesce_aliases`` a field takes the leftmost of its cells that holds a value.
     """
     aliases = aliases or config.SHEET_ALIASES
     lookup = header_lookup(sheets, aliases)
@@ -124,7 +132,14 @@ def sheet_rows(sheets: DataFrame, aliases: dict | None = None) -> DataFrame:
         F.lit(0).alias("priority"), F.col("row_no").cast("long").alias("pos"),
         F.col("workbook").alias("source"), F.col("sheet").alias("part"),
     )
-    out = staged.select(*canonical_projection(values, F.col("_period")), order.alias(ORDER_COL))
+    projection = canonical_projection(values, F.col("_period"))
+    if coalesce_aliases:
+        for i, name in enumerate(config.CANONICAL_COLUMNS):
+            years = {y: per_field[name] for y, per_field in by_year_field.items() if name in per_field}
+            if years:
+                found = [F.when(F.col("_period") == y, first_value(name, raws)) for y, raws in sorted(years.items())]
+                projection[i] = F.coalesce(*found).alias(name)
+    out = staged.select(*projection, order.alias(ORDER_COL))
     return out.where(F.col(config.ENTITY).isNotNull())
 
 

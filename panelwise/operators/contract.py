@@ -49,10 +49,37 @@ def reconcile_rows(sheet: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def reconcile_sources(sheets: DataFrame, legacy: DataFrame,
-                      sheet_aliases: dict | None = None,
-                      legacy_aliases: dict | None = None) -> DataFrame:
+                      sheet_aliases: dict | None = None, legacy_aliases: dict | None = None,
+                      corrections: config.Corrections = config.Corrections()) -> DataFrame:
     """Reconciled panel: canonical columns plus ``source_system`` and ``source_priority``."""
-    return reconcile_rows(sheet_rows(sheets, sheet_aliases), legacy_rows(legacy, legacy_aliases))
+    sheet = sheet_rows(sheets, sheet_aliases, corrections.coalesce_aliases)
+    old = legacy_rows(legacy, legacy_aliases)
+    if not (corrections.drop_empty_periods or corrections.coalesce_fields):
+        return reconcile_rows(sheet, old)
+    last = keep_last(old)
+    if corrections.drop_empty_periods:
+        last = last.where(F.coalesce(*[F.col(c).cast("string") for c in last.columns if c not in EMPTY_PERIOD_COLUMNS]).isNotNull())
+    return merge_sources(keep_last(sheet), last, corrections.coalesce_fields)
+
+
+# What the legacy export holds for every student-year, observed or not.
+EMPTY_PERIOD_COLUMNS = ["ra", "nome", "ano_referencia", "instituicao_ensino"]
+
+
+def merge_sources(sheet: DataFrame, legacy: DataFrame, by_field: bool) -> DataFrame:
+    """One row per key from de-duplicated sources; the sheets win, whole or ``by_field``."""
+    in_sheet = F.col("n._here").isNotNull()
+    joined = sheet.withColumn("_here", F.lit(True)).alias("n").join(legacy.alias("o"), list(config.KEY), "full")
+    values = [
+        F.col(c) if c in config.KEY
+        else (F.coalesce(f"n.{c}", f"o.{c}") if by_field else F.when(in_sheet, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}"))).alias(c)
+        for c in sheet.columns
+    ]
+    (new, first), (old, second) = config.SHEET_SOURCE, config.LEGACY_SOURCE
+    return joined.select(
+        *values, F.when(in_sheet, new).otherwise(old).alias("source_system"),
+        F.when(in_sheet, first).otherwise(second).cast("int").alias("source_priority"),
+    )
 
 
 def contract_errors(ranges: dict | None = None, period_range=config.PERIOD_RANGE) -> Column:

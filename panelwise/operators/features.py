@@ -82,11 +82,12 @@ def _finish_attendance(sums: dict) -> list:
 
 # --------------------------------------------------------------- phase grades
 
-def phase_grade_partials(grades: DataFrame, class_history: DataFrame) -> DataFrame:
+def phase_grade_partials(grades: DataFrame, class_history: DataFrame, dedup_bridge: bool = False) -> DataFrame:
     """Per ``(IdAluno, year)``: grade sums weighted by matching history rows.
 
     Each grade row counts once per class-history row with the same student
     and class (NULL class ids match each other), in that history row's year.
+    With ``dedup_bridge``, repeated history entries of a student, class and year count once.
     """
     g = grades.select(
         "IdAluno", "IdTurma",
@@ -102,7 +103,7 @@ def phase_grade_partials(grades: DataFrame, class_history: DataFrame) -> DataFra
     h = class_history.select(
         "IdAluno", "IdTurma", year_from_text(F.col("DataOcorrencia")).alias(YEAR)
     ).where(F.col(YEAR).isNotNull()).groupBy("IdAluno", "IdTurma", YEAR).agg(
-        F.count(F.lit(1)).alias("h_n")
+        (F.lit(1).cast("long") if dedup_bridge else F.count(F.lit(1))).alias("h_n")
     )
     cond = (g["IdAluno"] == h["IdAluno"]) & g["IdTurma"].eqNullSafe(h["IdTurma"])
     j = g.join(h, cond, "inner").select(
@@ -204,9 +205,9 @@ def attendance_features(students: DataFrame, lessons: DataFrame, attendance: Dat
     return finish_blocks({"attendance": attendance_partials(attendance, lessons)}, entity_key_map(students))
 
 
-def phase_grade_features(students: DataFrame, grades: DataFrame, class_history: DataFrame) -> DataFrame:
+def phase_grade_features(students: DataFrame, grades: DataFrame, class_history: DataFrame, dedup_bridge: bool = False) -> DataFrame:
     """Per ``(ra, year)``: mean phase grade, total absences, total lessons."""
-    return finish_blocks({"phase": phase_grade_partials(grades, class_history)}, entity_key_map(students))
+    return finish_blocks({"phase": phase_grade_partials(grades, class_history, dedup_bridge)}, entity_key_map(students))
 
 
 def transcript_features(students: DataFrame, transcript: DataFrame) -> DataFrame:

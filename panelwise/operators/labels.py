@@ -21,11 +21,15 @@ def require_columns(df: DataFrame, columns) -> None:
         raise ValueError(f"required columns absent: {missing}")
 
 
-def next_observation(panel: DataFrame, columns=("ida", "ian", "defasagem"),
-                     entity: str = config.ENTITY, period: str = config.PERIOD) -> DataFrame:
-    """``<c>_next``: the value at the entity's next row by period."""
+def next_observation(panel: DataFrame, columns=("ida", "ian", "defasagem"), entity: str = config.ENTITY,
+                     period: str = config.PERIOD, next_period_only: bool = False) -> DataFrame:
+    """``<c>_next``: the value at the entity's next row by period.
+
+    With ``next_period_only``, a later row than that of the following period gives NULL.
+    """
     w = Window.partitionBy(entity).orderBy(period)
-    return panel.select("*", *[F.lead(c).over(w).alias(f"{c}_next") for c in columns])
+    counts = (F.lead(period).over(w) == F.col(period) + 1) if next_period_only else F.lit(True)
+    return panel.select("*", *[F.when(counts, F.lead(c).over(w)).alias(f"{c}_next") for c in columns])
 
 
 def forward_deltas(panel: DataFrame, columns=("ida", "ian", "defasagem")) -> DataFrame:
@@ -36,24 +40,19 @@ def forward_deltas(panel: DataFrame, columns=("ida", "ian", "defasagem")) -> Dat
 def deterioration_label(panel: DataFrame, rule: config.LabelRule | None = None) -> DataFrame:
     """Adds next values, deltas and ``target_risco``; keeps rows with any next value.
 
-    ``target_risco`` is 1 when the performance drop, the adequacy rise or the
-    gap rise crosses its threshold, comparing unrounded doubles; a NULL
-    comparison counts as false.
+    Changes compare as unrounded doubles; one that cannot be computed did not happen.
     """
     rule = rule or config.LabelRule()
-    require_columns(panel, [config.ENTITY, config.PERIOD, *rule.next_columns])
-    cols = list(rule.next_columns)
-    d = forward_deltas(next_observation(panel, cols), cols)
-    risk = (
-        (F.col("delta_ida_next") <= -abs(rule.ida_drop))
-        | (F.col("delta_ian_next") >= abs(rule.ian_rise))
-        | (F.col("delta_defasagem_next") > 0)
-    )
-    labelled = d.withColumn("target_risco", F.coalesce(risk, F.lit(False)).cast("int"))
-    any_next = F.lit(False)
-    for c in cols:
-        any_next = any_next | F.col(f"{c}_next").isNotNull()
-    return labelled.where(any_next)
+    require_columns(panel, [config.ENTITY, config.PERIOD, *rule.measures])
+    changed = forward_deltas(next_observation(panel, rule.measures, next_period_only=rule.next_year_only), rule.measures)
+    happened = F.array(*[_worsened(c) for c in rule.changes])
+    observed = F.coalesce(*[F.col(f"{m}_next") for m in rule.measures]).isNotNull()
+    return changed.withColumn("target_risco", F.array_contains(happened, True).cast("int")).where(observed)
+
+
+def _worsened(change: config.Worsening):
+    worse_by = F.col(f"delta_{change.measure}_next") * change.direction
+    return F.coalesce((worse_by >= change.by) & (worse_by > 0), F.lit(False))
 
 
 def column_medians(df: DataFrame, columns, exact: bool = True, accuracy: int = 10000) -> dict:

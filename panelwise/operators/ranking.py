@@ -60,6 +60,24 @@ def global_rank(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     )
 
 
+def prefix_sums(df: DataFrame, order_cols: list[str], group_cols: list[str], columns: list[str]) -> DataFrame:
+    """Adds ``<c>_sum``: the running total of each column within ``group_cols`` by ``order_cols``.
+
+    ``order_cols`` must make rows unique within a group.  Rows are dealt to range
+    partitions; each one sums its own rows and adds the total of those before it.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = materialize(df.repartitionByRange(parts, *group_cols, *order_cols).withColumn(_PID, F.spark_partition_id()))
+    # At most partitions x groups rows.
+    before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parted.groupBy(_PID, *group_cols).agg(*[F.sum(c).alias(f"_t_{c}") for c in columns]).select(
+        _PID, *group_cols, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_b_{c}") for c in columns])
+    local = Window.partitionBy(_PID, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    sums = parted.select("*", *[F.sum(c).over(local).alias(f"_l_{c}") for c in columns])
+    return sums.join(F.broadcast(offsets), [_PID, *group_cols]).select(
+        *df.columns, *[(F.col(f"_l_{c}") + F.col(f"_b_{c}")).alias(f"{c}_sum") for c in columns])
+
+
 def bucket_expr(rank, n, distinct, q: int = 4):
     """Equal-count bucket from a 1-based rank: ``max(1, ceil((r-1)*q'/(n-1)))``,
     with ``q' = min(q, distinct)``; a single value or a single row gives 1.

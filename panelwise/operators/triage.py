@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise import config
-from panelwise.functions.categories import entity_label, risk_tier, standard_phase, tier_action
+from panelwise.functions.categories import entity_label, lookup, one_decimal, risk_tier, standard_phase, tier_action
 
 P = config.PERIOD
 E = config.ENTITY
@@ -138,12 +138,43 @@ def factor_report(scored: DataFrame, stats: DataFrame, features: list[str]) -> D
     )
 
 
+def factor_order() -> list:
+    """Attention first, then neutral, then positive; within each by contribution."""
+    order = lookup(F.col("classe"), config.FACTOR_CLASS_ORDER)
+    return [order, F.desc("contribuicao_proxy"), F.asc("feature")]
+
+
+def first_factors(report: DataFrame, keep: int = 6) -> DataFrame:
+    """Per row, the names of its first ``keep`` factors and how many need attention.
+
+    A row's factors are few, so they are gathered and sorted inside it.
+    """
+    order = F.struct(
+        lookup(F.col("classe"), config.FACTOR_CLASS_ORDER).alias("class"), (-F.col("contribuicao_proxy")).alias("least"), "feature")
+    return report.groupBy(E, P).agg(
+        F.slice(F.array_sort(F.collect_list(order)), 1, keep)["feature"].alias("fatores"),
+        F.count_if(F.col("classe") == "attention").alias("atencao_total"))
+
+
+def factor_cards(report: DataFrame) -> DataFrame:
+    """One readable card per factor: label, numbers with one decimal, reading, message and hint."""
+    row = Window.partitionBy(E, P)
+    near = F.abs("desvio") <= F.greatest(F.lit(config.FACTOR_NEUTRAL_STD_SHARE) * F.col("std"), F.lit(config.FACTOR_NEUTRAL_MIN))
+    label = lookup(F.col("feature"), {k: v[0] for k, v in config.FACTOR_TEXTS.items()})
+    place = F.when(near, "perto").when(F.col("desvio") < 0, "abaixo").otherwise("acima")
+    return report.select(
+        E, P, "feature", F.row_number().over(row.orderBy(*factor_order())).alias("posicao"), label.alias("fator"),
+        one_decimal(F.col("valor_aluno")).alias("valor"), one_decimal(F.col("mediana_base")).alias("referencia"),
+        one_decimal(F.col("desvio"), sign=True).alias("diferenca"), lookup(F.col("classe"), config.FACTOR_READINGS).alias("leitura"), "classe",
+        F.concat(F.lit("O valor está "), place, F.lit(" da referência do grupo.")).alias("mensagem"),
+        lookup(F.col("feature"), {k: v[1] for k, v in config.FACTOR_TEXTS.items()}).alias("dica"),
+        F.count_if(F.col("classe") == "attention").over(row).alias("atencao_total"),
+    )
+
+
 def top_factors(report: DataFrame, keep: int = 6) -> DataFrame:
     """Per row: attention first, then neutral, then positive; by contribution; first ``keep``."""
-    order = F.try_element_at(
-        F.create_map(*[x for k, v in config.FACTOR_CLASS_ORDER.items() for x in (F.lit(k), F.lit(v))]),
-        F.col("classe"))
-    w = Window.partitionBy(E, P).orderBy(order, F.desc("contribuicao_proxy"), F.asc("feature"))
+    w = Window.partitionBy(E, P).orderBy(*factor_order())
     wall = Window.partitionBy(E, P)
     ranked = report.select(
         "*", F.row_number().over(w).alias("posicao"),

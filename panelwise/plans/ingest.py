@@ -7,6 +7,8 @@ writes the layers.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise import config
@@ -31,9 +33,9 @@ def conform_legacy_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform.conform_legacy_wide(t[config.LEGACY_TABLE])
 
 
-def reconciled(spark: SparkSession, base_dir: str) -> DataFrame:
+def reconciled(spark: SparkSession, base_dir: str, corrections: config.Corrections = config.Corrections()) -> DataFrame:
     t = _tables(spark, base_dir)
-    return contract.reconcile_sources(t[config.SHEETS_TABLE], t[config.LEGACY_TABLE])
+    return contract.reconcile_sources(t[config.SHEETS_TABLE], t[config.LEGACY_TABLE], corrections=corrections)
 
 
 def reconcile_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,13 +43,23 @@ def reconcile_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconciled(spark, base_dir)
 
 
-def checked(spark: SparkSession, base_dir: str) -> DataFrame:
+def checked(spark: SparkSession, base_dir: str, corrections: config.Corrections = config.Corrections()) -> DataFrame:
     """Reconciled rows with the list of contract rules each one breaks."""
-    return contract.with_contract(reconciled(spark, base_dir))
+    return contract.with_contract(reconciled(spark, base_dir, corrections))
+
+
+@dataclass(frozen=True)
+class StoredLayers:
+    """Saved Silver and Gold tables; reports take it in place of a folder of raw tables."""
+
+    silver: str
+    gold: str
 
 
-def silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return contract.silver_rows(checked(spark, base_dir))
+def silver(spark: SparkSession, source: str | StoredLayers, corrections: config.Corrections = config.Corrections()) -> DataFrame:
+    if isinstance(source, StoredLayers):
+        return spark.read.parquet(source.silver).select(*config.CANONICAL_COLUMNS)
+    return contract.silver_rows(checked(spark, source, corrections))
 
 
 def build_silver_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,8 +116,11 @@ def enrich_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.enrich_panel(silver(spark, base_dir), relational_features(spark, base_dir))
 
 
-def gold(spark: SparkSession, base_dir: str, exact_medians: bool = True) -> DataFrame:
-    return labels.build_gold(silver(spark, base_dir), exact_medians=exact_medians)
+def gold(spark: SparkSession, source: str | StoredLayers, exact_medians: bool = True,
+         corrections: config.Corrections = config.Corrections()) -> DataFrame:
+    if isinstance(source, StoredLayers):
+        return spark.read.parquet(source.gold).select(*labels.GOLD_COLUMNS)
+    return labels.build_gold(silver(spark, source, corrections), corrections.label_rule(), exact_medians)
 
 
 def build_gold_panel(spark: SparkSession, base_dir: str) -> DataFrame:

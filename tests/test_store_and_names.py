@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of
+from panelwise import config
 from panelwise.functions import text
 from panelwise.operators import models
 from panelwise.plans import ingest, refresh
@@ -62,6 +64,29 @@ def test_stopped_start_of_a_store_is_made_again(spark, sf001, tmp_path, monkeypa
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, silver.collect()))
 
 
+@pytest.mark.parametrize("writes", [1, 3])
+def test_stopped_merge_loses_nothing(spark, sf001, tmp_path, monkeypatch, writes):
+    """A merge stops before each of its writes and before its commit; the panel stays readable and a rerun completes it."""
+    root = str(tmp_path / "store")
+    refresh.upsert_panel_year(spark, sf001, root, years=(2022,))
+    before = rows_of(refresh.PanelStore(spark, root).read_silver().toPandas(), config.CANONICAL_COLUMNS)
+    done = []
+
+    def stop(*args, write=refresh.write_layer):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        done.append(write(*args))
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "write_layer", stop)
+        m.setattr(refresh, "mark", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.upsert_panel_year(spark, sf001, root, years=(2022,))
+    assert rows_of(refresh.PanelStore(spark, root).read_silver().toPandas(), config.CANONICAL_COLUMNS) == before
+    merged = refresh.upsert_panel_year(spark, sf001, root).toPandas()
+    assert rows_of(merged, config.CANONICAL_COLUMNS) == rows_of(ingest.build_silver_panel(spark, sf001).toPandas(), config.CANONICAL_COLUMNS)
+
+
 def test_cluster_without_checkpoint_folder_fails(tmp_path):
     from types import SimpleNamespace
 
