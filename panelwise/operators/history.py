@@ -22,7 +22,9 @@ def student_flow(rows: DataFrame) -> DataFrame:
     A student's observed years are gathered into one short list, so every year's
     class follows without comparing rows.
     """
-    observed = F.coalesce(*OBSERVED_MEASURES).isNotNull() & (F.col(E) != "")
+    # One expression over key and measures, which Spark leaves above the aggregation that builds
+    # the rows; a filter on the key alone would repeat the key's parsing below it.
+    observed = F.when(F.col(E) != "", F.coalesce(*OBSERVED_MEASURES)).isNotNull()
     years = rows.where(observed).groupBy(E).agg(F.array_sort(F.collect_set(P)).alias("years"))
     y = F.col(P)
     stays, leaves = F.array_contains("years", y - 1), ~F.array_contains("years", y + 1)
