@@ -31,7 +31,7 @@ from panelwise.llm.staging import text_chunks
 
 _UNIT = re.compile(r" *[^ \t-\r]+| +|[\t-\r]")
 _SPACE = "▁"
-_KNOWN_ARCS = 6_000_000
+_KNOWN_ARCS = 1_500_000
 #: Noise from 53-bit uniforms stays below 37, so a region this far down can never win.
 _OUT_OF_REACH = 90.0
 
@@ -73,6 +73,18 @@ class Lattices:
         self.known: dict[str, int] = {}
         #: Each node's first arc; each arc's cumulative chance, next node (-1 at a word's end), piece and log-chance.
         self.tables = tuple(np.zeros(0, t) for t in (np.int32, float, np.int32, np.int32, float))
+        self.space = list(self.tables)
+
+    def _append(self, new: tuple[np.ndarray, ...]) -> None:
+        """Extend the tables in place; they grow by half when their room is used up."""
+        grown = []
+        for i, (table, more) in enumerate(zip(self.tables, new)):
+            size = len(table) + len(more)
+            if size > len(self.space[i]):
+                self.space[i] = np.concatenate([table, np.empty(size + size // 2 - len(table), table.dtype)])
+            self.space[i][len(table):size] = more
+            grown.append(self.space[i][:size])
+        self.tables = tuple(grown)
 
     def _arcs(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, piece and weight of all pieces that fit into words, by start; ``stop`` is the word end of each byte.
@@ -132,7 +144,7 @@ class Lattices:
         nodes, arcs = len(self.tables[0]), len(self.tables[1])
         self.known.update(zip(units, (np.cumsum(size) - size + nodes).tolist()))
         new = ((first + arcs).astype(np.int32), cum, np.where(closes, -1, end + nodes).astype(np.int32), piece, logp)
-        self.tables = tuple(map(np.concatenate, zip(self.tables, new)))
+        self._append(new)
 
     def nodes(self, units: list[str]) -> np.ndarray:
         """The first node of each word's lattice."""
