@@ -19,7 +19,7 @@ import hashlib
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -259,9 +259,12 @@ def _lattices(path: str, alpha: float) -> Lattices:
     return _LOADED.get((path, alpha)) or _LOADED.setdefault((path, alpha), Lattices(path, alpha))
 
 
-def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, alpha: float = 1.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, alpha: float = 1.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+                  decode: bool = False) -> DataFrame:
     """``doc_id, sample, pieces, log_prob, log_inclusion``: up to k distinct segmentations of every whole text.
 
+    ``decode`` adds what :func:`decode_pieces` gives, in the same Python worker.
+
     Smaller ``alpha`` flattens the distribution.  Texts with fewer than k
     segmentations yield all of them; null and empty texts yield one empty one.
     """
@@ -271,7 +274,7 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, alpha: float = 1
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model_path, alpha)
         for batch in batches:
-            for part in text_chunks(batch, "text", 1 << 21):
+            for part in text_chunks(batch, "text"):
                 if len(lattices.tables[1]) > _KNOWN_ARCS:
                     lattices.forget()
                 units = [_UNIT.findall(f" {t}") if t else [] for t in part.column("text").to_pylist()]
@@ -295,12 +298,14 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, alpha: float = 1
                                                   pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(ids).astype(np.int32))),
                                                   pa.array(score, pa.float64()), pa.array(inclusion, pa.float64())], names)
 
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, sample int, pieces array<int>, log_prob double, log_inclusion double")
-
+    columns = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, sample int, pieces array<int>, log_prob double, log_inclusion double"
+    if decode:
+        spelt = _decoder(model_path, "pieces")
+        return source.mapInArrow(lambda batches: spelt(run(batches)), f"{columns}, decoded string")
+    return source.mapInArrow(run, columns)
 
-def decode_pieces(samples: DataFrame, model_path: str, pieces_col: str = "pieces") -> DataFrame:
-    """Add ``decoded``: the text that each list of pieces stands for."""
 
+def _decoder(model_path: str, pieces_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
@@ -321,12 +326,17 @@ def decode_pieces(samples: DataFrame, model_path: str, pieces_col: str = "pieces
                 texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, _SPACE, " "), 1)
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*batch.schema.names, "decoded"])
 
+    return run
+
+
+def decode_pieces(samples: DataFrame, model_path: str, pieces_col: str = "pieces") -> DataFrame:
+    """Add ``decoded``: the text that each list of pieces stands for."""
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in samples.schema)
-    return samples.mapInArrow(run, f"{fields}, decoded string")
+    return samples.mapInArrow(_decoder(model_path, pieces_col), f"{fields}, decoded string")
 
 
 def sampled_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Two distinct sampled segmentations of every document, with the MD5 digest of the text each decodes to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    samples = sample_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
-    return decode_pieces(samples, path).withColumn("decoded_md5", F.md5("decoded")).drop("decoded")
+    samples = sample_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, decode=True)
+    return samples.withColumn("decoded_md5", F.md5("decoded")).drop("decoded")
