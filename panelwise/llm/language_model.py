@@ -1,29 +1,23 @@
 """Log-probability of whole texts under a hashed maximum-entropy model with class-factored softmax.
 
-Words are classed by their ending.  The chance of a word is that of its class,
-given the words before it, times its chance within the class, given the same words.
-
-The class factor is a softmax over hashed features (previous word, classes of the
-previous pair, and the words two and three back), trained in slices: in each slice
-every task adds up how often features and classes meet and how often the current
-weights expect it, and the sums move the weights.  Contexts that training met are
-then drawn towards the classes that followed them.
-
-The factor within the class is a softmax over weights of (previous word, word) and
-(previous pair, word), on top of smoothed word counts.  A weight is the logarithm of
-``1 + n / (PRIOR * q)`` for ``n`` meetings and a chance ``q`` without this feature.
-With it, the model expects a word as often as training and ``PRIOR`` made-up meetings
-drawn from ``q`` show it, and the class's sum over all words is ``1 + N / PRIOR`` for
-``N`` meetings of context and class.  Unseen words keep a share, and all chances sum to one.
-
-Meetings are counted under 40-bit keys.  Groups of texts send each of their distinct
-keys once to the key's part of the table and get the total back, so the table grows
-with the corpus, is held by no single task, and frequent words make no large groups.
+The chance of a word is a product of three factors.  Words are classed by their ending,
+and hashed into slots within their class.  A softmax over classes, and one over the slots
+of the word's class, are both driven by the words before: the previous word, the X  Each feature is hashed to a row of one
+table of weights; for the second softmax it is hashed together with the class.  Words that
+share a slot share its chance by their counts, and all unseen ones count as one word more,
+so the chances of all words sum to one.
+
+Weights follow the gradient of the training texts' likelihood, a slice of the texts at a
+time: every task adds up how often each feature met each class or slot, and how often the
+current weights expect it; the difference moves the weight, at a rate that falls with the
+number of meetings.  The table widens with the corpus, up to a size that every executor
+can hold; word counts are a Spark table of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,175 +28,130 @@ from pyspark.sql import types as T
 from panelwise.llm.staging import staged, text_chunks
 from panelwise.llm.words import mix, per_text, words_of
 
-CLASSES = 32
-BUCKETS = 4096
-FEATURES = 4
-SLICES = 5
-FREQUENT = 1 << 17
+WIDTH = 32
+FEATURES = 3
+SLICES = 6
+RATE = 0.7
 PRIOR = 20.0
-KEY_BITS = 40
-_LOW = np.uint64(CLASSES - 1)
-_END = np.uint64(0x51ED270B7F4A7C00)
+ROW_BITS = (12, 15)
+FREQUENT = 1 << 17
+_LOW = np.uint64(WIDTH - 1)
+_END = np.uint64(0x51ED270B7F4A7C00)  # its class and slot are 0
 _CHUNK = 1 << 20
-_GROUP = 1 << 22
-_STEP = 1 << 17
+_STEP = 1 << 13
+_ONES = np.ones(WIDTH, np.float32)
+_PARTS = 8
+
+
+@dataclass
+class Model:
+    """Feature weights, and log shares of the classes and of each class's slots in the training words."""
+
+    weights: np.ndarray
+    classes: np.ndarray
+    slots: np.ndarray
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all texts and their bounds by text.
 
-    A token is the hash of a lower-cased word with its class in the lowest bits; every
-    text closes with an end token of a class of its own.
+    A token is the hash of a lower-cased word with its class in the lowest bits and its
+    slot above them; every text closes with an end token of a class of its own.
     """
     w = words_of(texts, lower=True)
     last, before = w.data[w.end - 1].astype(np.uint64), w.data[np.maximum(w.end - 2, w.start)].astype(np.uint64)
-    kind = mix(last * np.uint64(256) + before) % np.uint64(CLASSES - 1) + np.uint64(1)
+    kind = mix(last * np.uint64(256) + before) % np.uint64(WIDTH - 1) + np.uint64(1)
     bounds = w.first + np.arange(len(w.first))
     token = np.full(bounds[-1], _END, np.uint64)
     token[np.arange(len(w.hash)) + w.doc] = (w.hash & ~_LOW) | kind
     return token, bounds
 
 
-def earlier(values: np.ndarray, bounds: np.ndarray, k: int, start: float = 0) -> np.ndarray:
-    """For each token, the value ``k`` tokens before it in its text, or ``start``."""
-    out = np.full(len(values), start, values.dtype)
+def places(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class and slot of each token."""
+    return (token & _LOW).astype(np.int64), (token // np.uint64(WIDTH) & _LOW).astype(np.int64)
+
+
+def earlier(values: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
+    """For each token, the value ``k`` tokens before it in its text, or 0."""
+    out = np.zeros(len(values), values.dtype)
     out[k:] = values[:-k]
     for i in range(k):
         at = bounds[:-1] + i
-        out[at[at < bounds[1:]]] = start
+        out[at[at < bounds[1:]]] = 0
     return out
 
 
-def bucketed(token: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each token's feature buckets."""
-    back = [earlier(token, bounds, k) for k in (1, 2, 3)]
-    pair = (back[0] & _LOW) * np.uint64(CLASSES) + (back[1] & _LOW)
-    mixed = [mix(x * np.uint64(2 * FEATURES) + np.uint64(k)) for k, x in enumerate((back[0], pair, back[1], back[2]))]
-    return np.stack([(m % np.uint64(BUCKETS)).astype(np.int64) + k * BUCKETS for k, m in enumerate(mixed)])
-
-
-def events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all texts, their bounds by text, and each token's feature buckets."""
-    token, bounds = tokens(texts)
-    return token, bounds, bucketed(token, bounds)
-
-
-def meeting_keys(token: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Keys of each token: the word; previous word with class and with word; previous pair with class and with word."""
-    last = earlier(token, bounds, 1)
-    pair = mix(last + mix(earlier(token, bounds, 2) + np.uint64(1)))
-    keys = [mix(token), *(mix(mix(context + np.uint64(1)) + what) for context in (last, pair) for what in (token & _LOW, token))]
-    return np.stack(keys) >> np.uint64(64 - KEY_BITS)
-
-
-def in_order(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys of so many bits in rising order, the places of all keys in that order, and where each distinct one begins."""
-    low = np.uint64(64 - bits)
-    if len(keys) >> int(low):
-        place = np.argsort(keys)
-        keys = keys[place]
-    else:  # sorting key and place as one number is several times faster
-        keys = np.sort((keys << low) | np.arange(len(keys), dtype=np.uint64))
-        place = (keys & np.uint64((1 << int(low)) - 1)).astype(np.int64)
-        keys = keys >> low
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], place, first
-
-
-def spread_back(values: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The value of each distinct key at all its places."""
-    out = np.empty(len(place), values.dtype)
-    out[place] = np.repeat(values, np.diff(np.append(first, len(place))))
+def feature_rows(token: np.ndarray, bounds: np.ndarray, n_rows: int) -> np.ndarray:
+    """Table rows of each token's features, for the choice of its class and of its slot: (2, FEATURES, tokens)."""
+    one, two = earlier(token, bounds, 1), earlier(token, bounds, 2)
+    out = np.empty((2, FEATURES, len(token)), np.uint16)
+    low, kind = np.uint64(n_rows - 1), (token & _LOW) + np.uint64(1)
+    for k, seen in enumerate((one, mix(one) + two, two)):
+        feature = mix(seen * np.uint64(FEATURES) + np.uint64(k))
+        out[0, k] = feature & low
+        out[1, k] = mix(feature + kind) & low
     return out
 
 
-def _cell(values: np.ndarray) -> bytes:
-    """Four-byte values, byte by byte, so that the many small ones compress well."""
-    return values.view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _values(cell: pa.BinaryScalar, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(cell.as_buffer(), np.uint8).reshape(4, -1).T).view(kind).ravel()
+def chances(rows: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Softmax over the WIDTH choices of each token."""
+    score = shares + weights.take(rows[0], axis=0)
+    for r in rows[1:]:
+        score += weights.take(r, axis=0)
+    np.exp(score, out=score)
+    score *= 1 / (score @ _ONES)[:, None]
+    return score
 
 
-def count_meetings(texts: DataFrame, part_bits: int) -> DataFrame:
-    """``group, part, totals``: how often all training texts hold each distinct key of a group, in rising order of keys.
+def log_chances(token: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
+    """log10 chance of each token's class and slot, given the words before."""
+    rows, (kind, slot), out = feature_rows(token, bounds, len(model.weights)), places(token), np.empty(len(token))
+    for at in range(0, len(token), _STEP):
+        k, s, r = kind[at:at + _STEP], slot[at:at + _STEP], rows[:, :, at:at + _STEP]
+        each = np.arange(len(k))
+        out[at:at + _STEP] = np.log10(chances(r[0], model.classes, model.weights)[each, k]) + np.log10(chances(r[1], model.slots[k], model.weights)[each, s])
+    return out
 
-    ``texts`` has ``group, held_out, text``.
-    """
 
-    def ask(table: pa.Table) -> pa.Table:
-        token, bounds = tokens(table.column("text").combine_chunks())
-        keys, place, first = in_order(meeting_keys(token, bounds).ravel(), KEY_BITS)
-        learnt = np.repeat(~table.column("held_out").to_numpy(), np.diff(bounds))
-        times = np.add.reduceat(learnt[place % len(token)], first, dtype=np.int32)
-        limits = np.searchsorted(keys, np.arange((1 << part_bits) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - part_bits))
-        full = np.flatnonzero(np.diff(limits))
-        keys = keys.astype(np.uint32)
-        cells = [(_cell(np.diff(keys[a:b], prepend=np.uint32(0))), _cell(times[a:b])) for a, b in zip(limits[full], limits[full + 1])]
-        group = np.full(len(full), table.column("group")[0].as_py())
-        return pa.table({"group": group, "part": full.astype(np.int32), "gaps": [c[0] for c in cells], "times": [c[1] for c in cells]})
-
-    def answer(table: pa.Table) -> pa.Table:
-        held = [np.cumsum(_values(x, np.uint32), dtype=np.uint32) for x in table.column("gaps")]
-        times = np.concatenate([_values(x, np.int32) for x in table.column("times")])
-        _, place, first = in_order(np.concatenate(held).astype(np.uint64), 32)
-        totals = spread_back(np.add.reduceat(times[place], first, dtype=np.int64).astype(np.float32), place, first)
-        cells = [_cell(x) for x in np.split(totals, np.cumsum([len(x) for x in held])[:-1])]
-        return pa.table({"group": table.column("group"), "part": table.column("part"), "totals": pa.array(cells, pa.binary())})
-
-    asked = texts.groupBy("group").applyInArrow(ask, "group long, part int, gaps binary, times binary")
-    return asked.groupBy("part").applyInArrow(answer, "group long, part int, totals binary")
-
-
-def drawn(chance: np.ndarray, met: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """A chance after ``met`` of ``of`` meetings, besides ``PRIOR`` made-up ones drawn from the chance before."""
-    weight, whole = np.log1p(met / (PRIOR * chance)), np.log1p(np.maximum(of, met) / PRIOR)
-    return chance * np.exp(weight - whole)
-
-
-def class_chances(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Chance of every class for each token."""
-    score = weights[features[0]] + bias
-    for f in features[1:]:
-        score += weights[f]
-    score -= score.max(axis=1, keepdims=True)
-    np.exp(score, out=score)
-    score /= score.sum(axis=1, keepdims=True)
-    return score
+def tally(token: np.ndarray, bounds: np.ndarray, model: Model, sums: np.ndarray) -> None:
+    """Add to ``sums`` how often each feature met each choice, and how often the model expects it."""
+    rows, (kind, slot) = feature_rows(token, bounds, len(model.weights)), places(token)
+    for r, own in zip(rows, (kind, slot)):
+        sums[0] += np.bincount((r.astype(np.int64) * WIDTH + own).ravel(), minlength=sums[0].size).reshape(sums[0].shape)
+    for at in range(0, len(token), _STEP):
+        k = kind[at:at + _STEP]
+        for r, shares in zip(rows[:, :, at:at + _STEP], (model.classes, model.slots[k])):
+            chance = chances(r, shares, model.weights)
+            for row in r:
+                order = np.argsort(row, kind="stable")
+                ranked = row[order]
+                first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+                # Two neighbouring numbers are added as one complex one, which takes half the time.
+                sums[1, ranked[first]] += np.add.reduceat(chance.take(order, axis=0).view(np.complex64), first, axis=0).view(np.float32)
 
 
-def tallies(token: np.ndarray, features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each feature met each class, and how often the weights expect it."""
-    size = FEATURES * BUCKETS
-    kind = (token & _LOW).astype(np.int64)
-    chance = class_chances(features, weights, bias)
-    seen, expected = np.zeros(size * CLASSES), np.zeros((size, CLASSES))
-    for f in features:
-        seen += np.bincount(f * CLASSES + kind, minlength=size * CLASSES)
-        order = np.argsort(f, kind="stable")
-        value, first = np.unique(f[order], return_index=True)
-        if len(value):
-            expected[value] += np.add.reduceat(chance[order], first, axis=0)
-    return seen.reshape(size, CLASSES), expected
+def moved(weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Weights after a step along the gradient: meetings seen less those expected."""
+    return (weights + RATE * (sums[0] - sums[1]) / (np.maximum(sums[0], sums[1]) + PRIOR)).astype(np.float32)
 
 
-def train(texts: DataFrame, bias: np.ndarray) -> np.ndarray:
-    """Class weights of every feature bucket, from ``text, slice`` rows."""
+def train(texts: DataFrame, model: Model) -> Model:
+    """Fit the feature weights to ``text, slice`` rows, one distributed gradient step for each slice."""
     spark = texts.sparkSession
-    weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
+    shape = (2, *model.weights.shape)
+    batch_tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SLICES)
     for turn in range(SLICES):
-        sent = spark.sparkContext.broadcast(weights)
+        sent = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((2, FEATURES * BUCKETS, CLASSES))
+            sums = np.zeros(shape, np.float32)
             for batch in batches:
                 for part in text_chunks(batch, "text", _CHUNK):
-                    token, _, features = events(part.column("text"))
-                    total += np.stack(tallies(token, features, sent.value, bias))
-            if total.any():
-                parts = total.astype(np.float32).reshape(2, 2 * FEATURES, -1).transpose(1, 0, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(range(2 * FEATURES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "sums"])
+                    tally(*tokens(part.column("text")), sent.value, sums)
+            if sums.any():
+                parts = [p.tobytes() for p in np.split(sums, _PARTS, axis=1)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total: dict[int, np.ndarray] = {}
@@ -210,15 +159,16 @@ def train(texts: DataFrame, bias: np.ndarray) -> np.ndarray:
                 for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums")):
                     total[part] = total.get(part, 0.0) + np.frombuffer(sums.as_buffer(), np.float32).astype(float)
             if total:
-                yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "sums"])
+                cells = [x.astype(np.float32).tobytes() for x in total.values()]
+                yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(cells, pa.binary())], ["part", "sums"])
 
         kind = "part int, sums binary"
-        rows = texts.filter(F.col("slice") == turn).select("text").mapInArrow(run, kind).repartition(2 * FEATURES, "part").mapInArrow(add, kind).collect()
+        met = texts.filter(F.col("slice") == turn).select("text").coalesce(batch_tasks).mapInArrow(run, kind)
+        rows = sorted(met.repartition(_PARTS, "part").mapInArrow(add, kind).collect(), key=lambda r: r["part"])
         if rows:
-            sums = np.concatenate([np.frombuffer(r["sums"]).reshape(2, -1) for r in sorted(rows, key=lambda r: r["part"])], axis=1).reshape(2, *weights.shape)
-            common = 20 * np.exp(bias) / np.exp(bias).sum()  # twenty made-up meetings keep rare features near the average
-            weights = (weights + 0.5 * np.log((sums[0] + common) / (sums[1] + common))).astype(np.float32)
-    return weights
+            sums = np.concatenate([np.frombuffer(r["sums"], np.float32).reshape(2, -1, WIDTH) for r in rows], axis=1)
+            model = Model(moved(model.weights, sums), model.classes, model.slots)
+    return model
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -247,6 +197,20 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def fit(training: DataFrame, counts: DataFrame) -> tuple[Model, np.ndarray]:
+    """The model of ``text, slice`` rows, and tokens and distinct words of each class and slot: (2, class, slot)."""
+    held = np.zeros((2, WIDTH, WIDTH))
+    place = F.col("token").bitwiseAND(WIDTH * WIDTH - 1).alias("place")
+    for r in counts.groupBy(place).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        held[:, r["place"] % WIDTH, r["place"] // WIDTH] = r["n"], r["v"]
+    by_class = held[0].sum(axis=1, keepdims=True)
+    total = int(by_class.sum())
+    n_rows = 1 << min(max(total.bit_length() // 2 + 3, ROW_BITS[0]), ROW_BITS[1])
+    classes = np.log((by_class[:, 0] + 1) / (total + WIDTH)).astype(np.float32)
+    slots = np.log((held[0] + 1) / (by_class + WIDTH)).astype(np.float32)
+    return train(training, Model(np.zeros((n_rows, WIDTH), np.float32), classes, slots)), held
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score all whole texts with a model of those that are not ``held_out``.
 
@@ -257,58 +221,39 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     source = docs.select(F.struct(F.col(id_col)).alias("row"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"),
-                         F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(SLICES)).alias("slice"))
+                         F.pmod(F.xxhash64(F.col(id_col).cast("string"), text), F.lit(SLICES)).alias("slice"))
     training = source.filter(~F.col("held_out")).select("text", "slice")
     counts = staged(count_words(training), "word-counts")
-    by_class = np.zeros((CLASSES, 2))
-    for r in counts.groupBy(F.col("token").bitwiseAND(CLASSES - 1).alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        by_class[r["c"]] = r["n"], r["v"]
-    total, distinct = by_class.sum(axis=0)
-    bias = np.log((by_class[:, 0] + 1) / (total + CLASSES)).astype(np.float32)
-    weights = train(training, bias)
+    model, held = fit(training, counts)
+    total, distinct = held.sum(axis=(1, 2))
     often = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()
     known = np.array([r["token"] for r in often], np.int64).view(np.uint64)
     order = np.argsort(known)
-    frequent = spark.sparkContext.broadcast((known[order], np.log10(np.array([r["n"] for r in often], float)[order] + 1)))
-    sent = spark.sparkContext.broadcast(weights)
-    share, whole = np.log10(by_class.sum(axis=1) + 1), float(np.log10(total + distinct + 1))
-
-    n_texts = by_class[0, 0]  # the end token is alone in its class
-
-    def run(table: pa.Table, totals: pa.Table) -> pa.Table:
-        names, value = frequent.value
-        token, bounds = tokens(table.column("text").combine_chunks())
-        kind = (token & _LOW).astype(np.int64)
-        _, place, first = in_order(meeting_keys(token, bounds).ravel(), KEY_BITS)
-        met = np.concatenate([_values(x, np.float32) for x in totals.sort_by("part").column("totals")])
-        word, last_class, last_word, pair_class, pair_word = spread_back(met, place, first).reshape(-1, len(token)).astype(float)
-        features, chance = bucketed(token, bounds), np.empty(len(token))
-        for at in range(0, len(token), _STEP):
-            own = kind[at:at + _STEP]
-            chance[at:at + _STEP] = class_chances(features[:, at:at + _STEP], sent.value, bias)[np.arange(len(own)), own]
-        chance = drawn(np.maximum(chance, 1e-30), last_class, earlier(word, bounds, 1, n_texts))
-        chance = drawn(chance, pair_class, earlier(last_word, bounds, 1, n_texts))
-        alone = (word + 1) / 10 ** share[kind]
-        within = drawn(drawn(alone, last_word, last_class), pair_word, pair_class)
-        model = np.log10(chance) + np.log10(within / alone) - share[kind]
-        at = np.minimum(np.searchsorted(names, token), max(0, len(names) - 1))
-        found = names[at] == token if len(names) else np.zeros(len(token), bool)
-        count = np.where(found, value[at], 0.0) if len(names) else np.zeros(len(token))
-        rare = np.flatnonzero(~found)
-        limits = np.searchsorted(rare, bounds).astype(np.int32)
-        return pa.table([
-            table.column("row"), table.column("held_out"), pa.array(np.diff(bounds)), pa.array(per_text(found, bounds)),
-            pa.array(np.add.reduceat(count, bounds[:-1])), pa.array(np.add.reduceat(model, bounds[:-1])),
-            pa.ListArray.from_arrays(pa.array(limits), pa.array(token[rare].view(np.int64)))], columns)
+    sent = spark.sparkContext.broadcast((model, known[order], np.log10(np.array([r["n"] for r in often], float)[order] + 1)))
+    share, whole = np.log10(held.sum(axis=0) + 1), float(np.log10(total + distinct + 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, names, value = sent.value
+        for batch in batches:
+            for part in text_chunks(batch, "text", _CHUNK):
+                token, bounds = tokens(part.column("text"))
+                chance = log_chances(token, bounds, model) - share[places(token)]
+                found, count = np.zeros(len(token), bool), np.zeros(len(token))
+                if len(names):
+                    at = np.minimum(np.searchsorted(names, token), len(names) - 1)
+                    found = names[at] == token
+                    count = np.where(found, value[at], 0.0)
+                rare = np.flatnonzero(~found)
+                limits = np.searchsorted(rare, bounds).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("row"), part.column("held_out"), pa.array(np.diff(bounds)), pa.array(per_text(found, bounds)),
+                    pa.array(np.add.reduceat(count, bounds[:-1])), pa.array(np.add.reduceat(chance, bounds[:-1])),
+                    pa.ListArray.from_arrays(pa.array(limits), pa.array(token[rare].view(np.int64)))], columns)
 
     columns = ["row", "held_out", "n_tokens", "n_frequent", "counts", "model", "rare"]
     kinds = [T.BooleanType(), T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType(), T.ArrayType(T.LongType())]
     schema = T.StructType([source.schema["row"], *(T.StructField(c, k) for c, k in zip(columns[1:], kinds))])
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    group = F.pmod(F.xxhash64(F.col("row").getField(id_col).cast("string"), "text"), F.lit(size // _GROUP + 1))
-    grouped = source.select(group.alias("group"), "row", "held_out", "text")
-    totals = count_meetings(grouped, max(8, (size >> 24).bit_length()))
-    scored = staged(grouped.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(run, schema).withColumn("uid", F.monotonically_increasing_id()), "scored-texts")
+    scored = staged(source.select("row", "held_out", "text").mapInArrow(run, schema).withColumn("uid", F.monotonically_increasing_id()), "scored-texts")
     rest = (scored.select("uid", F.explode("rare").alias("token")).join(counts, "token").groupBy("uid")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts")))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))

@@ -36,10 +36,56 @@ def test_counts_and_held_out_gain(spark, monkeypatch):
     assert lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
-def test_class_chances_sum_to_one():
-    _, _, features = lm.events(pa.array(["a b c", None, "d"]))
-    weights = np.random.default_rng(1).normal(size=(lm.FEATURES * lm.BUCKETS, lm.CLASSES)).astype(np.float32)
-    assert np.allclose(lm.class_chances(features, weights, np.zeros(lm.CLASSES, np.float32)).sum(axis=1), 1, atol=1e-5)
+def by_hand(words, at, held, model):
+    """Log10 chance of every distinct token, and of any unseen one of each slot, at one place: plain loops over the features."""
+    token, bounds = lm.tokens(pa.array([" ".join(words)]))
+    rows = lm.feature_rows(token, bounds, len(model.weights))
+    softmax = lambda scores: [math.exp(s) / sum(map(math.exp, scores)) for s in scores]
+    classes = softmax([float(model.classes[c]) + sum(float(model.weights[r, c]) for r in rows[0, :, at]) for c in range(lm.WIDTH)])
+    kind, slot = int(token[at]) % lm.WIDTH, int(token[at]) // lm.WIDTH % lm.WIDTH
+    slots = softmax([float(model.slots[kind, s]) + sum(float(model.weights[r, s]) for r in rows[1, :, at]) for s in range(lm.WIDTH)])
+    return math.log10(classes[kind] * slots[slot] / (held[0, kind, slot] + held[1, kind, slot] + 1))
+
+
+def test_scores_equal_plain_loops(spark):
+    texts = ["a b c a b", "b a c c", "", "c a b a", "a b", "b b a unseen", "a c"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = F.col("doc_id") % 7 == 5
+    training = docs.filter(~held_out).select("text", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text"), F.lit(lm.SLICES)).alias("slice"))
+    model, held = lm.fit(training, lm.count_words(training))
+    assert np.abs(model.weights).max() > 0.1
+    count = Counter(w for i, t in enumerate(texts) if i % 7 != 5 for w in [*t.split(), None])
+    for r in lm.score_texts(docs, held_out).collect():
+        words = texts[r["row"]["doc_id"]].split()
+        want = sum(by_hand(words, i, held, model) + math.log10(count[w] + 1) for i, w in enumerate([*words, None]))
+        assert abs(r["score"] - want) < 1e-4
+
+
+def test_chances_sum_to_one():
+    token, bounds = lm.tokens(pa.array(["a b c", None, "d"]))
+    weights = np.random.default_rng(1).normal(size=(4096, lm.WIDTH)).astype(np.float32)
+    for rows in lm.feature_rows(token, bounds, 4096):
+        assert np.allclose(lm.chances(rows, np.zeros(lm.WIDTH, np.float32), weights).sum(axis=1), 1, atol=1e-5)
+
+
+def test_gradient_equals_plain_loops():
+    """Seen less expected meetings are the slope of the texts' log-likelihood."""
+    token, bounds = lm.tokens(pa.array(["a b c a b d", "b a", ""]))
+    rng = np.random.default_rng(2)
+    shares = np.full((lm.WIDTH, lm.WIDTH), -math.log(lm.WIDTH), np.float32)
+    model = lm.Model(rng.normal(size=(4096, lm.WIDTH)).astype(np.float32), shares[0], shares)
+    sums = np.zeros((2, 4096, lm.WIDTH), np.float32)
+    lm.tally(token, bounds, model, sums)
+    likelihood = lambda: lm.log_chances(token, bounds, model).sum() * math.log(10)
+    row = int(lm.feature_rows(token, bounds, 4096)[1, 0, 1])
+    for choice in range(lm.WIDTH):
+        kept = model.weights[row, choice]
+        model.weights[row, choice] = kept + 0.01
+        up = likelihood()
+        model.weights[row, choice] = kept - 0.01
+        slope = (up - likelihood()) / 0.02
+        model.weights[row, choice] = kept
+        assert abs(slope - (sums[0] - sums[1])[row, choice]) < 1e-2
 
 
 def test_context_tells_words_of_one_class_apart(spark):
@@ -55,26 +101,3 @@ def test_context_tells_words_of_one_class_apart(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     held = lm.score_texts(docs, F.col("doc_id") % 7 == 2).filter("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert held[0] > held[1] + 0.8 * held[2]
-
-
-def test_chances_after_meetings_sum_to_one():
-    before = np.array([0.5, 0.3, 0.15, 0.05])
-    once = lm.drawn(before, np.array([0, 7, 0, 2]), np.full(4, 9))
-    assert np.isclose(once.sum(), 1) and once[1] > before[1]
-    assert np.isclose(lm.drawn(once, np.array([3, 0, 0, 1]), np.full(4, 4)).sum(), 1)
-
-
-def test_meetings_are_counted_over_all_groups(spark):
-    texts = ["a b c a b", "a b", "", "b a b c", "c a b"]
-    rows = [(i % 3, i == 3, t) for i, t in enumerate(texts)]
-    found = lm.count_meetings(spark.createDataFrame(rows, "group long, held_out boolean, text string"), 8).collect()
-    totals = {}
-    for g in range(3):
-        token, bounds = lm.tokens(pa.array([t for k, _, t in rows if k == g]))
-        keys, _, _ = lm.in_order(lm.meeting_keys(token, bounds).ravel(), lm.KEY_BITS)
-        cells = [lm._values(pa.scalar(bytes(r["totals"])), np.float32) for r in sorted(found, key=lambda r: r["part"]) if r["group"] == g]
-        for k, n in zip(keys.tolist(), np.concatenate(cells).tolist()):
-            assert totals.setdefault(k, n) == n
-    token, bounds = lm.tokens(pa.array(["a b c"]))
-    word, _, last_word, _, pair_word = ([totals[k] for k in row] for row in lm.meeting_keys(token, bounds)[:, :3].tolist())
-    assert (word, last_word, pair_word) == ([4, 4, 2], [2, 4, 1], [2, 2, 1])
