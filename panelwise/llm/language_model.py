@@ -33,7 +33,7 @@ FEATURES = 3
 SLICES = 6
 RATE = 0.7
 PRIOR = 20.0
-ROW_BITS = (12, 15)
+ROW_BITS = (12, 16)
 FREQUENT = 1 << 17
 _LOW = np.uint64(WIDTH - 1)
 _END = np.uint64(0x51ED270B7F4A7C00)  # its class and slot are 0
