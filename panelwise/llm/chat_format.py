@@ -18,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.llm.staging import text_chunks
 from panelwise.llm.words import text_bytes
 
 _REST = r"\\*(?:/?s>|/?INST\]|<SYS>>|</SYS>>)"
 ESCAPE, UNESCAPE = rf"([<\[])({_REST})", re.compile(rf"([<\[])\\({_REST})")
 OPEN, TURN, CLOSE = (np.frombuffer(x, np.uint8) for x in (b"<s>", b"\n", b"</s>\n"))
+_CHUNK = 64 << 20
 _PARSE = re.compile(r"<s>([^\n]*)\n(.*?)</s>\n", re.S)
 
 
@@ -30,6 +32,13 @@ def _escape(column: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(column.fill_null(""), ESCAPE, r"\1\\\2")
 
 
+def _starts(ids: pa.Array) -> np.ndarray:
+    """Rows whose id differs from that of the row before; null is an id like others."""
+    null = ids.is_null().to_numpy(zero_copy_only=False)
+    other = pc.not_equal(ids[1:], ids[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(other | (null[1:] != null[:-1])) + 1
+
+
 def assemble(turns: pa.Table) -> pa.RecordBatch:
     """Format whole conversations, given as turns in order.
 
@@ -52,8 +61,7 @@ def assemble(turns: pa.Table) -> pa.RecordBatch:
         out[np.repeat(start[:, k] - offsets[:-1], length[:, k]) + np.arange(offsets[-1])] = data[:offsets[-1]]
 
     ids = turns["conv_id"].combine_chunks()
-    change = np.flatnonzero(pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)) + 1
-    first = np.concatenate([[0], change, [n]])
+    first = np.concatenate([[0], _starts(ids), [n]])
     bounds = place[5 * first]
     speaks = pc.equal(turns["role"].combine_chunks().fill_null(""), "assistant").to_numpy(zero_copy_only=False)
     loss = np.concatenate([[0], np.cumsum(speaks)])[first].astype(np.int32)
@@ -70,19 +78,17 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation: ``formatted`` text and the byte spans of the assistant's texts.
 
     Turns are ordered by ``turn``, equal ones by role and text.  Null roles and
-    texts are empty.
+    texts are empty.  Turns without a ``conv_id`` form one conversation, whose id is null.
     """
     source = (turns.select("conv_id", F.col("turn"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
               .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # turns of conversations that may go on
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_chunks(whole, "text", _CHUNK)):
             ids = batch.column("conv_id")
-            tail = pc.index(pc.equal(ids, ids[-1]), True).as_py()
-            if tail or (held and held[-1].column("conv_id")[-1] != ids[0]):
+            tail = int(_starts(ids)[-1:].sum())  # where the last conversation begins
+            if tail or (held and held[-1].column("conv_id")[-1].as_py() != ids[0].as_py()):
                 held.append(batch.slice(0, tail))
                 yield assemble(pa.Table.from_batches(held))
                 held = []
@@ -112,8 +118,9 @@ def formatting_report(turns: DataFrame) -> DataFrame:
                 loss = "".join(UNESCAPE.sub(r"\1\2", raw[a:b].decode()) for a, b in zip(start, end))
                 said = "".join(f"{r}\n{t}\n" for r, t in back)
                 rows.append((conv, len(back), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
-            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows]) if rows else pa.RecordBatch.from_pylist([], pa.schema([(n, pa.string() if "sha" in n else pa.int64()) for n in names]))
+            names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            kinds = pa.schema([("conv_id", batch.column("conv_id").type), *((n, pa.string() if "sha" in n else pa.int64()) for n in names)])
+            yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, r)) for r in rows], kinds)
 
     return format_conversations(turns).mapInArrow(
         run, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -266,7 +266,14 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group of every document by three-word shingles at a similarity of 0.85; one document of each group is kept."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return near_copy_groups(docs, size=3, percent=85).select(
-        F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    """Group of every document by three-word shingles at a similarity of 0.85; one document of each group is kept.
+
+    Rows are told apart by id and text, so different texts under one id each keep their own links.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", key.alias("uid"), "text")
+    groups = near_copy_groups(docs, size=3, percent=85, id_col="uid").withColumnRenamed("id", "uid").distinct()
+    rows = staged(docs.select("doc_id", "uid").join(groups, "uid"), "grouped-documents")
+    smallest = rows.groupBy("component_id").agg(F.min("doc_id").alias("first"))
+    return rows.join(smallest, "component_id").select(
+        "doc_id", "n_shingles", F.col("first").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("first")).alias("kept"))

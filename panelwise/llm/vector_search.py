@@ -24,9 +24,9 @@ _ROWS = 1024
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id, vector``: components as floor(256 x) in doubles; rows with null or non-finite components are left out."""
+    """``id, vector``: components as floor(256 x) in doubles; rows without an id, or with null or non-finite components, are left out."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    fine = F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    fine = F.col("id").isNotNull() & F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return rows.filter(fine).select("id", F.transform("v", lambda x: F.floor(x * SCALE).cast("double")).alias("vector"))
 
 

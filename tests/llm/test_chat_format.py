@@ -1,3 +1,5 @@
+import hashlib
+
 from panelwise.llm import chat_format
 
 # Made-up turns, some with control strings, as an attack on the template would hold.
@@ -22,3 +24,19 @@ def test_turns_read_back_and_loss_covers_answers(spark):
 
 def test_empty_table(spark):
     assert chat_format.formatting_report(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_turns_without_a_conversation_and_small_chunks(spark, monkeypatch):
+    """Made-up turns; a null id is a conversation of its own, wherever batches end."""
+    rows = [(None, 1, "assistant", "two"), (None, 0, "user", "one"), (5, 0, "user", "é"), (6, 0, "assistant", ""), (6, 1, "user", None)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    want = {}
+    for conv in (None, 5, 6):
+        turns = [(r, t or "") for c, _, r, t in sorted(rows, key=lambda x: x[1]) if c == conv]
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        said = "".join(t for r, t in turns if r == "assistant")
+        want[conv] = (len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(said), digest(said))
+    for chunk in (1 << 20, 1):
+        monkeypatch.setattr(chat_format, "_CHUNK", chunk)
+        assert {r[0]: tuple(r[1:5]) for r in chat_format.formatting_report(table.coalesce(1)).collect()} == want
+    assert chat_format.formatting_report(table.filter("conv_id is null")).count() == 1

@@ -69,3 +69,12 @@ def test_likelihood_estimate_is_close():
         true = common / (2000 - common)
         errors.append(near_copies.joint_estimate(sketch[:1], sketch[1:], np.array([1000.0]), np.array([1000.0]))[0] - true)
     assert np.abs(errors).max() < 0.15
+
+
+def test_different_texts_under_one_id_keep_their_links(spark, tmp_path):
+    one, two = ("a b c d e f g h", "r s t u v w x y z")
+    rows = [(1, "q"), (4, one), (4, two), (5, one), (9, two), (9, two), (None, one), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_copies.near_copies(spark, str(tmp_path)).collect()]
+    want = [(1, 1, True), (4, 4, True), (4, 4, True), (5, 4, False), (9, 4, False), (9, 4, False), (None, 4, False), (None, None, True)]
+    assert sorted(found, key=str) == sorted(want, key=str)

@@ -6,7 +6,7 @@ from panelwise.llm import vector_search
 
 
 def best_by_hand(rows, wanted, k):
-    fine = {i: [math.floor(256 * x) for x in v] for i, v in rows if v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    fine = {i: [math.floor(256 * x) for x in v] for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
     out = []
     for q in wanted:
         if q in fine:
@@ -19,7 +19,7 @@ def test_equals_full_comparison(spark, monkeypatch):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=7).tolist()) for i in range(300)]
     rows += [(300 + i, rows[3][1]) for i in range(40)]  # ties
-    rows += [(400, None), (401, [1.0, None]), (402, [float("nan")] * 7), (403, [float("inf")] * 7), (404, [0.0] * 7), (405, [2.0])]
+    rows += [(400, None), (401, [1.0, None]), (402, [float("nan")] * 7), (403, [float("inf")] * 7), (404, [0.0] * 7), (405, [2.0]), (None, [9.0] * 7)]
     table = vector_search.usable(spark.createDataFrame(rows, "id long, vector array<double>").repartition(5), "id", "vector")
     wanted = [0, 3, 50, 310, 400, 404, 405]
     want = best_by_hand(rows, wanted, 5)

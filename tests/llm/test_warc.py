@@ -1,6 +1,8 @@
 import glob
 import hashlib
 
+import numpy as np
+
 from panelwise.llm import warc
 
 ROWS = [(i, f"http://x/{i}", f"<p>page {i % 40}</p>" * 80) for i in range(100)]
@@ -44,3 +46,22 @@ def test_repeated_rows_and_empty_table(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "d")).count() == 2
     warc.write_archives(table.limit(0), str(tmp_path / "e"))
     assert warc.read_archives(spark, str(tmp_path / "e")).count() == 0
+
+
+def test_pages_without_id_and_a_folder_written_twice(spark, tmp_path):
+    kind = "page_id long, url string, html string"
+    folder = str(tmp_path / "f")
+    warc.write_archives(spark.createDataFrame(ROWS, kind), folder, shard_bytes=20_000)
+    warc.write_archives(spark.createDataFrame([(None, "u", "y" * 2000), (None, None, None), (3, "u", "y" * 2000)], kind), folder)
+    found = [(r["page_id"], r["payload_bytes"], r["record_type"]) for r in warc.read_archives(spark, folder).collect()]
+    assert sorted(found, key=str) == [(3, 2000, "response"), (None, 0, "response"), (None, 2000, "response")]
+    assert not glob.glob(f"{folder}/_temporary*")
+
+
+def test_crowded_ids_are_spread_over_shards(spark):
+    """A few far ids must not push all others into one shard."""
+    ids = [-(1 << 61), 1 << 61, *range(5000, 6000), *[7777] * 50]
+    starts = warc.shard_starts(spark.createDataFrame([(i, 100) for i in ids] + [(None, 5)], "page_id long, bytes long"), 2000)
+    sizes = np.bincount(np.searchsorted(starts, ids, side="right"))
+    assert len(starts) > 40 and sorted(sizes)[-2] <= 40 and max(sizes) <= 70
+    assert warc.shard_starts(spark.createDataFrame([], "page_id long, bytes long"), 2000) == []
