@@ -1,10 +1,10 @@
-"""Risk models on MLlib: preprocessing, logistic baseline, random forests.
+"""Risk models: preprocessing, logistic baseline on MLlib, random forests.
 
 Preprocessing statistics (medians, modes, means, population standard
 deviations) are fitted with exact SQL aggregates over the training rows;
 only those few numbers reach the driver.  They are applied as column
-expressions, then ``VectorAssembler`` builds a sparse feature vector, and
-MLlib trains the models in distributed jobs.
+expressions.  MLlib trains the logistic model on a sparse feature vector; forests
+are grown by ``operators.forests``, as fully grown trees outgrow the memory of one machine.
 
 Class balance uses global weights ``n / (2 * n_class)`` as a ``weightCol``.
 
@@ -20,14 +20,15 @@ import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise import config
+from panelwise.operators import forests
+from panelwise.session import materialize
 
 
 @dataclass
@@ -149,16 +150,8 @@ def feature_names(model: PipelineModel, pre: Preprocessor) -> list[str]:
     return names
 
 
-def forest_classifier(params: config.ForestParams, weight: bool = True) -> RandomForestClassifier:
-    rf = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=params.num_trees,
-        minInstancesPerNode=params.min_instances_per_node, maxDepth=params.max_depth,
-        maxBins=params.max_bins, featureSubsetStrategy=params.feature_subset, seed=params.seed,
-        subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=1024, cacheNodeIds=True,
-    )
-    if weight:
-        rf.setWeightCol("weight")
-    return rf
+def _save_meta(spark, path: str, meta: dict) -> None:
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
 
 @dataclass
@@ -172,17 +165,10 @@ class FittedModel:
         keep = [c for c in df.columns]
         return scored.select(*keep, vector_to_array("probability")[1].alias(out))
 
-    def importances(self) -> list[tuple[str, float]]:
-        est = self.model.stages[-1]
-        imp = est.featureImportances.toArray()
-        return list(zip(self.names, [float(x) for x in imp], strict=True))
-
     def save(self, spark, path: str, extra: dict | None = None) -> None:
         """Writes the pipeline and a JSON record of preprocessing, features and settings."""
         self.model.write().overwrite().save(f"{path}/pipeline")
-        meta = {"preprocessor": json.loads(self.pre.to_json()), "features": self.names, **(extra or {})}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-            "overwrite").text(f"{path}/meta")
+        _save_meta(spark, path, {"preprocessor": json.loads(self.pre.to_json()), "features": self.names, **(extra or {})})
 
     @classmethod
     def load(cls, spark, path: str) -> tuple[FittedModel, dict]:
@@ -191,23 +177,68 @@ class FittedModel:
         return cls(Preprocessor(**meta["preprocessor"]), PipelineModel.load(f"{path}/pipeline"), meta["features"]), meta
 
 
-def _prepare(train: DataFrame, numeric, categorical, scale, label):
+@dataclass
+class FittedForest:
+    """A forest whose trees are rows of a table."""
+
+    pre: Preprocessor
+    coding: forests.Coding
+    trees: DataFrame
+    names: list[str]
+    shares: list[float]
+
+    def score(self, df: DataFrame, out: str = "score_risco") -> DataFrame:
+        """Adds the mean share of class 1 over all trees; rows with equal features are scored once."""
+        coded = materialize(self.pre.transform(df).select(*df.columns, self.coding.codes().alias("_codes")))
+        scores = materialize(forests.score_codes(coded.select(F.col("_codes").alias("codes")).distinct(), self.trees, self.coding))
+        return coded.join(scores, coded["_codes"] == scores["codes"]).select(*[coded[c] for c in df.columns], scores["score"].alias(out))
+
+    def importances(self) -> list[tuple[str, float]]:
+        return list(zip(self.names, self.shares, strict=True))
+
+    def save(self, spark, path: str, extra: dict | None = None) -> None:
+        """Writes the trees and a JSON record of preprocessing, coding, features and settings."""
+        self.trees.write.mode("overwrite").parquet(f"{path}/trees")
+        _save_meta(spark, path, {"preprocessor": asdict(self.pre), "coding": asdict(self.coding), "features": self.names, "importances": self.shares, **(extra or {})})
+
+    @classmethod
+    def load(cls, spark, path: str) -> tuple[FittedForest, dict]:
+        """A saved forest and its record, with whatever ``extra`` was saved."""
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        trees = spark.read.parquet(f"{path}/trees")
+        return cls(Preprocessor(**meta["preprocessor"]), forests.Coding(**meta["coding"]), trees, meta["features"], meta["importances"]), meta
+
+
+def _fit_forest(pre: Preprocessor, rows: DataFrame, trees: int, bins: int, subset: str, least: int, depth: int, seed: int) -> FittedForest:
+    """Grow a forest from preprocessed rows with ``target`` and ``weight``."""
+    numeric, categorical = [f"num_{c}" for c in pre.numeric], [f"cat_{c}" for c in pre.categorical]
+    rows = materialize(rows.select(*numeric, *categorical, "target", "weight"))
+    coding = forests.fit_coding(rows, numeric, categorical, bins)
+    tried = {"all": len(coding.features), "sqrt": math.ceil(math.sqrt(len(coding.features)))}[subset]
+    how = forests.Growth(coding.features, tried, least, depth, seed)
+    grown = forests.fit_forest(in_data_order(rows.select(coding.codes().alias("codes"), "target", "weight")), coding, how, trees)
+    names = pre.numeric + [f"{c}_{v}" for c in pre.categorical for v in coding.categories[f"cat_{c}"]]
+    return FittedForest(pre, coding, grown, names, forests.importances(grown, len(names)).tolist())
+
+
+def _prepare(train: DataFrame, numeric, categorical, label):
     numeric, categorical = select_features(train, numeric, categorical, label=label)
-    pre = fit_preprocessor(train, numeric, categorical, scale=scale)
+    pre = fit_preprocessor(train, numeric, categorical, scale=True)
     # Last, as Spark drops a sort below a join.
     data = in_data_order(balanced_weights(pre.transform(train), label)).withColumn("label", F.col(label).cast("double"))
     return pre, data
 
 
 def train_forest(train: DataFrame, numeric=None, categorical=None, params: config.ForestParams | None = None,
-                 label: str = "target_risco") -> FittedModel:
+                 label: str = "target_risco") -> FittedForest:
     """Balanced random forest on median/mode-imputed, one-hot encoded features."""
     numeric = config.NUMERIC_FEATURES if numeric is None else numeric
     categorical = config.CATEGORICAL_FEATURES if categorical is None else categorical
     params = params or config.ForestParams()
-    pre, data = _prepare(train, numeric, categorical, False, label)
-    model = Pipeline(stages=encoding_stages(pre) + [forest_classifier(params)]).fit(data)
-    return FittedModel(pre, model, feature_names(model, pre))
+    numeric, categorical = select_features(train, numeric, categorical, label=label)
+    pre = fit_preprocessor(train, numeric, categorical)
+    rows = balanced_weights(pre.transform(train), label).withColumn("target", F.col(label).cast("double"))
+    return _fit_forest(pre, rows, params.num_trees, params.max_bins, params.feature_subset, params.min_instances_per_node, params.max_depth, params.seed)
 
 
 def train_logistic(train: DataFrame, numeric=None, categorical=None, label: str = "target_risco",
@@ -220,7 +251,7 @@ def train_logistic(train: DataFrame, numeric=None, categorical=None, label: str
     """
     numeric = config.NUMERIC_FEATURES if numeric is None else numeric
     categorical = config.CATEGORICAL_FEATURES if categorical is None else categorical
-    pre, data = _prepare(train, numeric, categorical, True, label)
+    pre, data = _prepare(train, numeric, categorical, label)
     n = data.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0, maxIter=max_iter,
@@ -243,11 +274,5 @@ def regression_importance(df: DataFrame, features: list[str], target: str, num_t
                           seed: int = 42, max_depth: int = 30) -> list[tuple[str, float]]:
     """Impurity importances of a regression forest (all features tried at each split)."""
     pre = fit_preprocessor(df, features, [], scale=False)
-    data = in_data_order(pre.transform(df)).withColumn("label", F.col(target).cast("double"))
-    assembler = VectorAssembler(inputCols=[f"num_{c}" for c in pre.numeric], outputCol="features")
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, seed=seed,
-                               featureSubsetStrategy="all", maxDepth=max_depth, maxBins=64,
-                               minInstancesPerNode=1, maxMemoryInMB=1024)
-    model = Pipeline(stages=[assembler, rf]).fit(data)
-    imp = model.stages[-1].featureImportances.toArray()
-    return list(zip(pre.numeric, [float(x) for x in imp]))
+    rows = pre.transform(df).select("*", F.col(target).cast("double").alias("target"), F.lit(1.0).alias("weight"))
+    return _fit_forest(pre, rows, num_trees, 64, "all", 1, max_depth, seed).importances()
