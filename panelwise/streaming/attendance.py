@@ -1,7 +1,9 @@
 """Attendance features maintained while attendance records stream in.
 
-The attendance table is read with Structured Streaming's file source; the
-lesson and student tables are static and joined to each micro-batch.  The
+The attendance table is read with Structured Streaming's file source, in batches of
+about ``BATCH_BYTES``, however many files that takes: a batch joins all lessons, so
+batches of a file each would read the lessons once a file.  Lessons are parsed once and
+joined by a shuffle, never sent through the driver.  The
 streaming aggregation keeps **additive partial sums** per ``(IdAluno, year)``
 (or per lesson week) in its state store, so records may arrive in any order
 and any batch size, and late records still update the right year or week.
@@ -27,16 +29,17 @@ from panelwise.functions.parse import absent_flag, normalized_status, present_fl
 from panelwise.operators import features
 from panelwise.operators.attendance import lessons_with_dates
 from panelwise.sources.tables import RawTables, table_path
-from panelwise.session import checkpoint_dir
+from panelwise.session import checkpoint_dir, materialize
 
 P = config.PERIOD
+BATCH_BYTES = 1 << 30
 
 
-def attendance_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def attendance_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The attendance table as a stream of new files: a folder of Parquet files,
     or a single Parquet file (then its folder, filtered to that file name)."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if _is_file(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -50,6 +53,11 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def _static(lessons: DataFrame) -> DataFrame:
+    """Lessons as every batch joins them."""
+    return materialize(lessons).hint("merge")
+
+
 def _run_versioned(stream: DataFrame, keys: list[str], sink_dir: str, checkpoint: str) -> None:
     """Run ``stream`` (an update-mode aggregate) to the end of its input, storing every
     batch's changed groups under ``sink_dir/batch=<id>``."""
@@ -89,7 +97,7 @@ def attendance_stream_features(spark: SparkSession, base_dir: str, work_dir: str
         present_flag(F.col("StPresencaFalta")).alias("_p"),
         absent_flag(F.col("StPresencaFalta")).alias("_f"),
     ).where(F.col("IdAluno").isNotNull())
-    joined = rows.join(features.lesson_years(t[config.LESSONS_TABLE]), "IdDiarioAula", "inner")
+    joined = rows.join(_static(features.lesson_years(t[config.LESSONS_TABLE])), "IdDiarioAula", "inner")
     partial = joined.groupBy("IdAluno", P).agg(
         F.count("IdDiarioFrequencia").alias("freq_n"),
         F.count("_p").alias("freq_statused"),
@@ -112,7 +120,7 @@ def weekly_attendance_stream(spark: SparkSession, base_dir: str, work_dir: str |
     rows = attendance_stream(spark, source).select("IdDiarioAula", "StPresencaFalta")
     lessons = lessons_with_dates(t[config.LESSONS_TABLE]).select(
         "IdDiarioAula", F.date_trunc("week", F.col("lesson_date")).cast("date").alias("week_start"))
-    joined = rows.join(lessons, "IdDiarioAula", "inner")
+    joined = rows.join(_static(lessons), "IdDiarioAula", "inner")
     weekly = joined.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(status == "P").alias("present"),
