@@ -138,3 +138,17 @@ def test_model_jobs_meet_their_guarantees(spark, sf001):
     assert scored.select("threshold_modelo").distinct().count() == 1
     top5 = {r.feature for r in modelling.feature_importance(spark, sf001).where("posicao <= 5").collect()}
     assert "ieg" in top5
+
+
+def test_small_attendance_files_share_a_batch(spark, odd_dir, tmp_path):
+    # A batch joins all lessons, so there should not be one for every file; later files still add to the result.
+    rows = spark.read.parquet(f"{odd_dir}/tb_diario_frequencia.parquet")
+    source, work = str(tmp_path / "rows"), tmp_path / "work"
+    rows.where("IdDiarioAula % 2 = 0").repartition(5).write.parquet(source)
+    stream.weekly_attendance_stream(spark, odd_dir, str(work), source).collect()
+    assert len(list((work / "changes").glob("batch=*"))) == 1
+    rows.where("not IdDiarioAula % 2 <=> 0").repartition(4).write.mode("append").parquet(source)
+    got = stream.weekly_attendance_stream(spark, odd_dir, str(work), source)
+    assert len(list((work / "changes").glob("batch=*"))) == 2
+    whole = stream.weekly_attendance_stream(spark, odd_dir, str(tmp_path / "whole"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.select(*got.columns).collect()))
