@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise import config
-from panelwise.operators import attendance, features, history, labels
+from panelwise.operators import attendance, conform, contract, features, history, labels
 from panelwise.plans import ingest, modelling
 from panelwise.session import materialize
 from panelwise.sources.tables import RawTables
@@ -63,6 +63,10 @@ CORRECTIONS = {"nenhuma": config.Corrections()} | {
 
 def correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per correction and year, what adopting it would change in the panel and the label."""
+    t = RawTables(spark, base_dir)
+    # Parsing the sources takes most of the time, so all panels share the parsed rows.
+    sheets = {joined: materialize(conform.sheet_rows(t[config.SHEETS_TABLE], None, joined)) for joined in (False, True)}
+    legacy = materialize(conform.legacy_rows(t[config.LEGACY_TABLE]))
     panels: dict[tuple, DataFrame] = {}
     plain = None
     out = None
@@ -70,7 +74,8 @@ def correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
         # Corrections of the label alone share the uncorrected panel.
         sources = (chosen.drop_empty_periods, chosen.coalesce_aliases, chosen.coalesce_fields)
         if sources not in panels:
-            panels[sources] = materialize(ingest.silver(spark, base_dir, chosen))
+            reconciled = contract.reconcile_conformed(sheets[chosen.coalesce_aliases], legacy, chosen)
+            panels[sources] = materialize(contract.silver_rows(contract.with_contract(reconciled)))
         silver = panels[sources]
         gold = labels.label_panel(silver, chosen.label_rule()).select(*KEY, "target_risco")
         plain = materialize(gold) if plain is None else plain

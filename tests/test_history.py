@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwise import config
 from panelwise.functions.text import normalize_text
-from panelwise.operators import attendance, conform, history
+from panelwise.operators import attendance, conform, contract, history
 from panelwise.plans import history as jobs
 from panelwise.plans import ingest, modelling
 
@@ -198,3 +198,13 @@ def test_leftmost_cell_with_a_value(spark):
     sheets = spark.createDataFrame([("b", "BASE 2023", 1, cells)], "workbook string, sheet string, row_no long, cells array<struct<header:string,value:string>>")
     assert conform.sheet_rows(sheets).first()["inde"] is None
     assert conform.sheet_rows(sheets, coalesce_aliases=True).first()["inde"] == 7.5
+
+
+def test_corrections_share_parsed_sources(spark, data_dir, monkeypatch):
+    parsed = []
+    for name in ("sheet_rows", "legacy_rows"):
+        parse = getattr(conform, name)
+        for module in (conform, contract):
+            monkeypatch.setattr(module, name, lambda *a, name=name, parse=parse: parsed.append(name) or parse(*a))
+    jobs.correction_impact(spark, f"{data_dir}/sf0.001")
+    assert sorted(parsed) == ["legacy_rows", "sheet_rows", "sheet_rows"]
