@@ -1,10 +1,10 @@
-"""Pack token pieces into as few sequences as possible, by a linear program over the length histogram.
+"""Pack token pieces into as few sequences as possible, by priced patterns over the length histogram.
 
 Only the histogram of piece lengths reaches the driver; it has at most as many
 entries as a sequence has tokens.  A pattern says how many pieces of each length share a
 sequence.  Multiplicative weights price the lengths, a knapsack dynamic program
-finds the best pattern for the prices, and the patterns' shares are rounded
-to whole sequences.  Pieces are then numbered within their length in parallel
+values every room for the prices, and patterns of about the best value are used as
+often as their pieces last.  Pieces are then numbered within their length in parallel
 and look up their place.
 """
 
@@ -22,62 +22,93 @@ from pyspark.sql import functions as F
 from panelwise.llm.staging import staged
 from panelwise.llm.token_pieces import token_pieces
 
+# The least share of a sequence that a pattern fills.
+FULL = 0.995
+SLACK = 0.01
 
-def best_pattern(lengths: np.ndarray, prices: np.ndarray, room: int) -> Counter:
-    """The multiset of lengths of highest total price within ``room`` tokens (``lengths`` ascending)."""
-    value, taken = np.zeros(room + 1), np.full(room + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(room + 1), "right")
+
+def pattern_values(lengths: np.ndarray, prices: np.ndarray, room: int) -> np.ndarray:
+    """The highest total price of pieces of exactly 0 to ``room`` tokens (``lengths`` ascending)."""
+    value, fits = np.full(room + 1, -np.inf), np.searchsorted(lengths, np.arange(room + 1), "right")
+    value[0] = 0
     for c in range(int(lengths[0]), room + 1):
-        offer = value[c - lengths[:fits[c]]] + prices[:fits[c]]
-        i = int(offer.argmax())
-        value[c], taken[c] = offer[i], i
-        if value[c - 1] > value[c]:
-            value[c], taken[c] = value[c - 1], -2
-    pattern, c = Counter(), room
-    while c >= lengths[0] and taken[c] != -1:
-        if taken[c] == -2:
-            c -= 1
-        else:
-            pattern[int(lengths[taken[c]])] += 1
-            c -= int(lengths[taken[c]])
+        value[c] = (value[c - lengths[:fits[c]]] + prices[:fits[c]]).max()
+    return value
+
+
+def near_best_pattern(lengths: np.ndarray, prices: np.ndarray, value: np.ndarray, tokens: int, left: np.ndarray, slack: float) -> Counter | None:
+    """Pieces of ``tokens`` in all, at most ``left`` a length; each step stays within ``slack`` of the best value.
+
+    Of such steps it takes long pieces of which many are left, as they are the hardest
+    to place.  None if the pieces run out.
+    """
+    pattern, weight = Counter(), left * lengths.astype(float) ** 4
+    while tokens:
+        fits = np.searchsorted(lengths, tokens, "right")
+        near = (value[tokens - lengths[:fits]] + prices[:fits] >= (1 - slack) * value[tokens]) * weight[:fits]
+        i = int(near.argmax())
+        if not near[i] > 0:
+            return None
+        n = int(lengths[i])
+        pattern[n] += 1
+        weight[i] = max(0, left[i] - pattern[n]) / (pattern[n] + 1) * float(n) ** 4
+        tokens -= n
     return pattern
 
 
-def fractional_patterns(lengths: np.ndarray, counts: np.ndarray, room: int, rounds: int) -> list[tuple[float, Counter]]:
-    """Patterns and how often each is used, so that about all pieces are covered."""
-    covered, patterns = np.zeros(len(lengths)), []
-    where = {int(n): i for i, n in enumerate(lengths)}
-    for _ in range(rounds):
-        left = np.exp(-8 * covered) * lengths  # a token's price falls as its length gets covered
-        pattern = best_pattern(lengths, left, room)
-        at, uses = [where[n] for n in pattern], np.array(list(pattern.values()))
-        step = max(0.02, 4 / rounds)
-        amount = step * float((counts[at] / uses).min())
-        covered[at] += amount * uses / counts[at]
-        patterns.append((amount, pattern))
-    scale = max(1.0, float(np.average(covered, weights=lengths * counts)))
-    total: dict[tuple, float] = defaultdict(float)
-    for amount, pattern in patterns:
-        total[tuple(sorted(pattern.items(), reverse=True))] += amount / scale
-    return [(amount, Counter(dict(p))) for p, amount in total.items()]
-
-
-def plan_sequences(histogram: dict[int, int], room: int, rounds: int = 120) -> list[tuple[int, list[tuple[int, int]]]]:
+def best_pattern(lengths: np.ndarray, prices: np.ndarray, room: int) -> Counter:
+    """The multiset of lengths of highest total price within ``room`` tokens (``lengths`` ascending)."""
+    value = pattern_values(lengths, prices, room)
+    return near_best_pattern(lengths, prices, value, int(value.argmax()), np.full(len(lengths), room), 0.0)
+
+
+def priced_patterns(left: dict[int, int], room: int) -> list[tuple[int, Counter]]:
+    """Patterns that fill a sequence and how often each is used; takes their pieces from ``left``.
+
+    Prices follow what is left of each length.  They are set anew after a fifth of the
+    tokens, until no full pattern is found.
+    """
+    lengths = np.array(sorted(left))
+    where, counts = {int(n): i for i, n in enumerate(lengths)}, np.array([left[n] for n in lengths.tolist()])
+    rest, found = counts.copy(), []
+    while (open_ := np.flatnonzero(rest)).size:
+        own, many = lengths[open_], rest[open_]
+        prices = own * np.exp(many / counts[open_] - 1)  # a token's price falls as its length gets placed
+        value, before, wanted = pattern_values(own, prices, room), len(found), 0.2 * float(own @ many)
+        tokens = int(np.flatnonzero(value > -np.inf)[-1])
+        while wanted > 0 and tokens >= FULL * room:
+            pattern = near_best_pattern(own, prices, value, tokens, rest[open_], SLACK)
+            if pattern is None:
+                break
+            at, uses = [where[n] for n in pattern], np.array(list(pattern.values()))
+            times = int((rest[at] // uses).min())
+            rest[at] -= times * uses
+            wanted -= times * tokens
+            found.append((times, pattern))
+        if len(found) == before:
+            break
+    left |= zip(lengths.tolist(), rest.tolist(), strict=True)
+    return found
+
+
+def plan_sequences(histogram: dict[int, int], room: int) -> list[tuple[int, list[tuple[int, int]]]]:
     """Groups of equal sequences: how many, and the lengths each holds with their multiplicity.
 
-    Shares are rounded down, as far as pieces last; whatever is left goes, longest
-    first, into the tightest gap that takes it.
+    Priced patterns place what they can; the rest goes by best fit.  Where pieces are
+    mostly too long to share a sequence well, best fit alone may need fewer sequences and
+    is taken instead.
     """
     left = dict(histogram)
-    groups: list[tuple[int, Counter]] = [(left.pop(room), Counter({room: 1}))] if room in left else []
-    if left:
-        lengths = np.array(sorted(left))
-        for amount, pattern in sorted(fractional_patterns(lengths, np.array([left[n] for n in lengths.tolist()], float), room, rounds), key=lambda p: -p[0]):
-            times = min(int(amount), *(left[n] // k for n, k in pattern.items()))
-            if times and sum(n * k for n, k in pattern.items()) >= 0.995 * room:
-                groups.append((times, pattern))
-                for n, k in pattern.items():
-                    left[n] -= k * times
+    whole = [(left.pop(room), Counter({room: 1}))] if room in left else []
+    if not left:
+        return _best_fit(whole, left, room)
+    rest = dict(left)
+    priced = _best_fit(whole + priced_patterns(rest, room), rest, room)
+    return min(priced, _best_fit(whole, left, room), key=lambda plan: sum(times for times, _ in plan))
+
+
+def _best_fit(groups: list[tuple[int, Counter]], left: dict[int, int], room: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """Add the pieces that are left, longest first, each to the tightest gap that takes it."""
     gaps: dict[int, list[tuple[int, Counter]]] = defaultdict(list)
     open_gaps: list[int] = []
     for times, pattern in groups:

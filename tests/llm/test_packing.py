@@ -51,3 +51,13 @@ def test_plan_uses_every_piece_once_and_few_sequences():
 def test_knapsack_is_optimal():
     pattern = packing.best_pattern(np.array([3, 5, 7]), np.array([3.0, 5.1, 7.0]), 11)
     assert sum(n * k for n, k in pattern.items()) <= 11 and pattern == Counter({5: 1, 3: 2})
+
+
+def test_priced_patterns_place_nearly_all_tokens():
+    # Many lengths with few pieces each, as long texts leave them.
+    lengths = np.random.default_rng(4).lognormal(5, 1.2, 8000).astype(int) % 1023 + 1
+    left = dict(Counter(lengths.tolist()))
+    groups = packing.priced_patterns(left, 1024)
+    placed = sum(times * n * k for times, pattern in groups for n, k in pattern.items())
+    assert placed + sum(n * k for n, k in left.items()) == lengths.sum() and min(left.values()) >= 0
+    assert placed > 0.9 * lengths.sum()
