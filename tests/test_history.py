@@ -70,6 +70,17 @@ def test_streak_of_a_small_example(spark):
         ("RA-7", 2023, 4, 3, 2, datetime.date(2023, 3, 1), datetime.date(2023, 3, 3))]
 
 
+def test_streaks_of_whole_years_in_small_tasks(spark):
+    # Every day of a leap year, missed from day 61 to the end, and the first day of the next.
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(d) for d in range(367)]
+    students = spark.createDataFrame([(7, "Aluno-7")], "IdAluno long, NomeAluno string")
+    lessons = spark.createDataFrame([(i, str(d)) for i, d in enumerate(days)], "IdDiarioAula long, DataAula string")
+    att = spark.createDataFrame([(i, 7, "P" if i < 60 else "F") for i in range(367)], "IdDiarioAula long, IdAluno long, StPresencaFalta string")
+    found = attendance.absence_streaks(students, lessons, att, task_rows=50)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        (2024, 366, 306, 306, days[60], days[365]), (2025, 1, 1, 1, days[366], days[366])]
+
+
 @FOLDERS
 def test_student_flow(spark, data_dir, folder):
     years = defaultdict(set)
