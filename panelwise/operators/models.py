@@ -1,10 +1,11 @@
-"""Risk models: preprocessing, logistic baseline on MLlib, random forests.
+"""Risk models: preprocessing, logistic baseline, random forests.
 
 Preprocessing statistics (medians, modes, means, population standard
 deviations) are fitted with exact SQL aggregates over the training rows;
 only those few numbers reach the driver.  They are applied as column
-expressions.  MLlib trains the logistic model on a sparse feature vector; forests
-are grown by ``operators.forests``, as fully grown trees outgrow the memory of one machine.
+expressions.  The logistic model is fitted by Newton steps, each one pass over the
+rows; forests are grown by ``operators.forests``, as fully grown trees outgrow the
+memory of one machine.
 
 Class balance uses global weights ``n / (2 * n_class)`` as a ``weightCol``.
 
@@ -17,16 +18,17 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise import config
+from panelwise.functions.categories import lookup
 from panelwise.operators import forests
 from panelwise.session import materialize
 
@@ -123,58 +125,38 @@ def balanced_weights(df: DataFrame, label: str = "target_risco") -> DataFrame:
     return df.join(F.broadcast(w), label, "inner")
 
 
-def encoding_stages(pre: Preprocessor) -> list:
-    """One-hot over training categories in alphabetical order; unseen -> all zeros.
-
-    The indexer gives unseen values the last index, which the encoder drops.
-    """
-    stages = []
-    out = [f"num_{c}" for c in pre.numeric]
-    for c in pre.categorical:
-        idx = StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep",
-                            stringOrderType="alphabetAsc")
-        ohe = OneHotEncoder(inputCol=f"idx_{c}", outputCol=f"ohe_{c}", dropLast=True)
-        stages += [idx, ohe]
-        out.append(f"ohe_{c}")
-    stages.append(VectorAssembler(inputCols=out, outputCol="features", handleInvalid="keep"))
-    return stages
-
-
-def feature_names(model: PipelineModel, pre: Preprocessor) -> list[str]:
-    """Encoded feature names: numeric names, then 'column_value' per category."""
-    names = list(pre.numeric)
-    indexers = {s.getOutputCol(): s for s in model.stages if hasattr(s, "labels")}
-    for c in pre.categorical:
-        labels = indexers[f"idx_{c}"].labels
-        names += [f"{c}_{v}" for v in labels]
-    return names
-
-
 def _save_meta(spark, path: str, meta: dict) -> None:
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
 
 @dataclass
 class FittedModel:
+    """A logistic model: a coefficient for every number and every known category."""
+
     pre: Preprocessor
-    model: PipelineModel
-    names: list[str]
+    numbers: dict[str, float]
+    categories: dict[str, dict[str, float]]
+    intercept: float
 
     def score(self, df: DataFrame, out: str = "score_risco") -> DataFrame:
-        scored = self.model.transform(self.pre.transform(df))
-        keep = [c for c in df.columns]
-        return scored.select(*keep, vector_to_array("probability")[1].alias(out))
+        """Adds the probability of class 1; an unseen category adds nothing."""
+        margin = F.lit(self.intercept)
+        for c, w in self.numbers.items():
+            margin = margin + F.lit(w) * F.col(f"num_{c}")
+        for c, known in self.categories.items():
+            if known:
+                margin = margin + F.coalesce(lookup(F.col(f"cat_{c}"), known), F.lit(0.0))
+        return self.pre.transform(df).select(*df.columns, (1 / (1 + F.exp(-margin))).alias(out))
 
     def save(self, spark, path: str, extra: dict | None = None) -> None:
-        """Writes the pipeline and a JSON record of preprocessing, features and settings."""
-        self.model.write().overwrite().save(f"{path}/pipeline")
-        _save_meta(spark, path, {"preprocessor": json.loads(self.pre.to_json()), "features": self.names, **(extra or {})})
+        """Writes a JSON record of preprocessing, coefficients and settings."""
+        _save_meta(spark, path, {**asdict(self), **(extra or {})})
 
     @classmethod
     def load(cls, spark, path: str) -> tuple[FittedModel, dict]:
         """A saved model and its record, with whatever ``extra`` was saved."""
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        return cls(Preprocessor(**meta["preprocessor"]), PipelineModel.load(f"{path}/pipeline"), meta["features"]), meta
+        return cls(Preprocessor(**meta["pre"]), meta["numbers"], meta["categories"], meta["intercept"]), meta
 
 
 @dataclass
@@ -221,14 +203,6 @@ def _fit_forest(pre: Preprocessor, rows: DataFrame, trees: int, bins: int, subse
     return FittedForest(pre, coding, grown, names, forests.importances(grown, len(names)).tolist())
 
 
-def _prepare(train: DataFrame, numeric, categorical, label):
-    numeric, categorical = select_features(train, numeric, categorical, label=label)
-    pre = fit_preprocessor(train, numeric, categorical, scale=True)
-    # Last, as Spark drops a sort below a join.
-    data = in_data_order(balanced_weights(pre.transform(train), label)).withColumn("label", F.col(label).cast("double"))
-    return pre, data
-
-
 def train_forest(train: DataFrame, numeric=None, categorical=None, params: config.ForestParams | None = None,
                  label: str = "target_risco") -> FittedForest:
     """Balanced random forest on median/mode-imputed, one-hot encoded features."""
@@ -241,33 +215,74 @@ def train_forest(train: DataFrame, numeric=None, categorical=None, params: confi
     return _fit_forest(pre, rows, params.num_trees, params.max_bins, params.feature_subset, params.min_instances_per_node, params.max_depth, params.seed)
 
 
+def _newton_sums(rows: DataFrame, w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Weighted logistic loss of coefficients ``w`` over all rows, with its gradient and Hessian."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + len(w) + len(w) ** 2)
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(-1, len(w))
+            y, weight = batch.column("label").to_numpy(), batch.column("weight").to_numpy()
+            margin = x @ w
+            p = np.exp(-np.logaddexp(0, -margin))
+            loss = weight @ (np.logaddexp(0, margin) - y * margin)
+            total += np.concatenate([[loss], x.T @ (weight * (p - y)), ((x * (weight * p * (1 - p))[:, None]).T @ x).ravel()])
+        yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "sums": total.tolist()}])
+
+    # A partition gives one row, whose length is the square of the number of features.
+    parts = sorted(rows.mapInArrow(add, "part long, sums array<double>").collect())
+    total = np.sum([r["sums"] for r in parts], axis=0)
+    return total[0], total[1:1 + len(w)], total[1 + len(w):].reshape(len(w), len(w))
+
+
+def _minimise(rows: DataFrame, size: int, max_iter: int) -> np.ndarray:
+    """Coefficients (the last one, the intercept, unpenalised) that minimise 0.5 |w|^2 + loss."""
+    ridge = np.r_[np.ones(size - 1), 0.0]
+    w, step, best = np.zeros(size), np.zeros(size), math.inf
+    for _ in range(max_iter):
+        loss, gradient, hessian = _newton_sums(rows, w + step)
+        loss += 0.5 * ridge @ (w + step) ** 2
+        if loss > best * (1 + 1e-12):  # too far: go half the way
+            step /= 2
+            continue
+        w, best = w + step, loss
+        step = -np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * w)
+        if np.abs(step).max() <= 1e-9 * max(1.0, np.abs(w).max()):
+            return w + step
+    return w
+
+
 def train_logistic(train: DataFrame, numeric=None, categorical=None, label: str = "target_risco",
                    max_iter: int = 2000) -> FittedModel:
     """L2 logistic regression with balanced weights, on standardised numeric inputs.
 
-    MLlib minimises mean weighted loss + regParam/2 |w|^2; with weights
-    summing to n, regParam = 1/n gives the minimiser of
-    0.5 |w|^2 + sum(weight * loss) (intercept unpenalised).
+    Minimises 0.5 |w|^2 + sum(weight * loss), intercept unpenalised.  Newton steps
+    come within rounding of the minimiser in about ten passes over the rows.
     """
     numeric = config.NUMERIC_FEATURES if numeric is None else numeric
     categorical = config.CATEGORICAL_FEATURES if categorical is None else categorical
-    pre, data = _prepare(train, numeric, categorical, label)
-    n = data.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=1.0 / max(n, 1), elasticNetParam=0.0, maxIter=max_iter,
-                            standardization=False, fitIntercept=True, tol=1e-9)
-    model = Pipeline(stages=encoding_stages(pre) + [lr]).fit(data)
-    return FittedModel(pre, model, feature_names(model, pre))
+    numeric, categorical = select_features(train, numeric, categorical, label=label)
+    pre = fit_preprocessor(train, numeric, categorical, scale=True)
+    data = balanced_weights(pre.transform(train), label)
+    found = data.agg(F.collect_set(label).alias("labels"), *[F.collect_set(f"cat_{c}").alias(c) for c in pre.categorical]).first()
+    known = {c: sorted(found[c]) for c in pre.categorical}
+    names = [*pre.numeric, *((c, v) for c in pre.categorical for v in known[c])]
+    if len(found["labels"]) < 2:  # nothing to tell apart
+        w = np.r_[np.zeros(len(names)), math.inf if found["labels"] == [1] else -math.inf]
+    else:
+        x = [F.col(f"num_{c}") for c in pre.numeric]
+        x += [F.coalesce((F.col(f"cat_{c}") == v).cast("double"), F.lit(0.0)) for c in pre.categorical for v in known[c]]
+        # Last, as Spark drops a sort below a join.
+        rows = materialize(in_data_order(data.select(F.array(*x, F.lit(1.0)).alias("x"), F.col(label).cast("double").alias("label"), "weight")))
+        w = _minimise(rows, len(names) + 1, max_iter)
+    fitted = dict(zip(names, w.tolist()))
+    return FittedModel(pre, {c: fitted[c] for c in pre.numeric}, {c: {v: fitted[c, v] for v in known[c]} for c in pre.categorical}, float(w[-1]))
 
 
 def logistic_coefficients(fitted: FittedModel) -> list[tuple[str, float]]:
-    lr = fitted.model.stages[-1]
-    names = []
-    for n in fitted.names:
-        base = next((c for c in fitted.pre.categorical if n.startswith(c + "_")), None)
-        names.append(f"{base}={n[len(base) + 1:]}" if base else n)
-    coefs = [float(x) for x in lr.coefficients.toArray()]
-    return list(zip(names, coefs, strict=True)) + [("intercept", float(lr.intercept))]
+    """Every input's coefficient, categories as 'column=value', then the intercept."""
+    categories = [(f"{c}={v}", w) for c, known in fitted.categories.items() for v, w in known.items()]
+    return [*fitted.numbers.items(), *categories, ("intercept", fitted.intercept)]
 
 
 def regression_importance(df: DataFrame, features: list[str], target: str, num_trees: int = 300,

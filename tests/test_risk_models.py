@@ -48,6 +48,23 @@ def test_saved_model_scores_alike(spark, noisy_rows, tmp_path):
     assert scores(loaded.score(noisy_rows)) == scores(model.score(noisy_rows))
 
 
+def test_logistic_fit_takes_few_passes(spark, noisy_rows, tmp_path):
+    context = spark.sparkContext
+    context.setJobGroup("logistic-fit", "")
+    try:
+        model = models.train_logistic(noisy_rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("logistic-fit")) < 50
+    model.save(spark, str(tmp_path / "m"), {"split_seed": 42})
+    loaded, meta = models.FittedModel.load(spark, str(tmp_path / "m"))
+    assert meta["split_seed"] == 42 and models.logistic_coefficients(loaded) == models.logistic_coefficients(model)
+    found = scores(model.score(noisy_rows))
+    assert len(found) == 600 and scores(loaded.score(noisy_rows)) == found and all(0 < r[2] < 1 for r in found)
+    certain = models.train_logistic(noisy_rows.withColumn("target_risco", F.lit(1)))
+    assert {r[2] for r in scores(certain.score(noisy_rows))} == {1.0}
+
+
 def test_no_student_is_scored_by_a_forest_that_saw_them(spark, noisy_rows, monkeypatch):
     seen = []
     train = models.train_forest
