@@ -65,6 +65,19 @@ def test_logistic_fit_takes_few_passes(spark, noisy_rows, tmp_path):
     assert {r[2] for r in scores(certain.score(noisy_rows))} == {1.0}
 
 
+def test_regression_forest_reads_its_rows_once(spark, noisy_rows):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(v):
+        read.add(1)
+        return v
+
+    found = models.regression_importance(noisy_rows.select(counted("inde").alias("inde"), "ida", "ieg").where("ieg is not null"), ["inde", "ida"], "ieg", num_trees=3)
+    assert sum(share for _, share in found) == pytest.approx(1)
+    assert 0 < read.value <= noisy_rows.count()
+
+
 def test_no_student_is_scored_by_a_forest_that_saw_them(spark, noisy_rows, monkeypatch):
     seen = []
     train = models.train_forest
