@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +38,26 @@ def test_large_nodes_are_cut_alike(coded):
     assert forests.importances(divided, 5) == pytest.approx(forests.importances(whole, 5))
     found = rows.select(F.avg("target")).first()[0]
     assert 0 < found < 1 and min(one.values()) < 0.2 and max(one.values()) > 0.8
+
+
+@pytest.mark.parametrize("nodes", [2, 150])
+def test_best_cut_of_each_node(nodes):
+    """Few large nodes and many small ones against every cut tried in turn."""
+    rng = np.random.default_rng(4)
+    codes, node = rng.integers(0, 8, (600, 3)).astype("u1"), np.sort(rng.integers(0, nodes, 600))
+    target, weight, times = rng.integers(0, 2, 600).astype(float), rng.choice([0.5, 1.5], 600), rng.integers(1, 3, 600)
+    how = forests.Growth(np.array([(0, -1), (1, -1), (2, 5)]), 3, 2, 30, 7)
+    sums = [np.bincount(node, x, nodes) for x in (weight, weight * target, times)]
+    found = forests._best_cuts(how, codes, target, weight, times, np.arange(600), node, *sums, np.tile(np.arange(3), (nodes, 1)))
+    for k in range(nodes):
+        own, gains = node == k, {}
+        for f, (column, category) in enumerate(how.features):
+            code = codes[:, column] if category < 0 else codes[:, column] != category
+            for cut in range(8):
+                sides = [own & (code <= cut), own & (code > cut)]
+                if min(times[s].sum() for s in sides) >= 2:
+                    gains[f, cut] = sum((weight * target)[s].sum() ** 2 / weight[s].sum() for s in sides) - (weight * target)[own].sum() ** 2 / weight[own].sum()
+        best = max(gains.values(), default=0)
+        assert found[0][k] == pytest.approx(max(best, 0), abs=1e-9)
+        if best > 1e-9:
+            assert gains[int(found[1][k]), int(found[2][k])] == pytest.approx(best)
