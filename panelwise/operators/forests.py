@@ -29,7 +29,7 @@ from panelwise.operators.ranking import prefix_sums
 from panelwise.session import materialize
 
 NODE_ROWS = 500_000
-TASKS, SCORE_GROUPS = 256, 32
+TASKS, TASK_ROWS, SCORE_GROUPS = 256, 250_000, 32
 GROUP_BYTES = 64 << 20
 TOP = -1  # the part of a tree above the nodes that tasks have grown
 
@@ -135,11 +135,19 @@ def grow(how: Growth, codes: np.ndarray, target: np.ndarray, weight: np.ndarray,
     """Nodes grown level by level from rows taken ``times`` times each, and every feature's summed gain."""
     gains, levels, total = np.zeros(len(how.features)), [], 1
     node, rows, count = np.zeros(len(codes), np.int64), np.arange(len(codes)), 1
-    error = weight * target * target
+    error, classes = weight * target * target, _class_weights(target, weight, times)
+    ones = times * (target == 1)
     for level in range(depth, how.depth + 1):
-        w, t, n = weight[rows], times[rows], None
-        all_w, all_s = np.bincount(node, w, count), np.bincount(node, w * target[rows], count)
-        n, spread = np.bincount(node, t, count), np.bincount(node, error[rows], count) - all_s**2 / all_w
+        n = np.bincount(node, times[rows], count)
+        if classes is None:
+            w = weight[rows]
+            all_w, all_s = np.bincount(node, w, count), np.bincount(node, w * target[rows], count)
+            spread = np.bincount(node, error[rows], count) - all_s**2 / all_w
+        else:
+            n_1 = np.bincount(node, ones[rows], count)
+            all_s = n_1 * classes[1]
+            all_w = (n - n_1) * classes[0] + all_s
+            spread = all_s - all_s**2 / all_w
         made = np.zeros(count, NODE)
         made["value"] = all_s / all_w
         levels.append(made)
@@ -148,7 +156,11 @@ def grow(how: Growth, codes: np.ndarray, target: np.ndarray, weight: np.ndarray,
             break
         keep, number = open_[node], np.cumsum(open_) - 1
         rows, node, opened = rows[keep], number[node[keep]], np.flatnonzero(open_)
-        best, feature, cut = _best_cuts(how, codes, target, weight, times, rows, node, all_w[opened], all_s[opened], n[opened], how.draw(len(opened), *place, level))
+        sums, tried = (all_w[opened], all_s[opened], n[opened]), how.draw(len(opened), *place, level)
+        if classes is None:
+            best, feature, cut = _best_cuts(how, codes, target, weight, times, rows, node, *sums, tried)
+        else:
+            best, feature, cut = _class_cuts(how, codes, ones, times, classes, rows, node, *sums, tried)
         split = best > 1e-9 * all_w[opened]
         if not split.any():
             break
@@ -167,6 +179,70 @@ def grow(how: Growth, codes: np.ndarray, target: np.ndarray, weight: np.ndarray,
     return np.concatenate(levels), gains
 
 
+def _class_weights(target: np.ndarray, weight: np.ndarray, times: np.ndarray) -> np.ndarray | None:
+    """The weight of a row of class 0 and of class 1, or None if targets are no classes or weights differ within one."""
+    one = target == 1
+    if len(target) >= 1 << 24 or not (one | (target == 0)).all():
+        return None
+    each = [np.unique(weight[own] / times[own]) for own in (~one, one)]
+    return np.array([e[0] if len(e) else 0.0 for e in each]) if max(map(len, each)) < 2 else None
+
+
+def _class_cuts(how: Growth, codes, ones, times, classes, rows, node, all_w, all_s, n, tried) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_best_cuts`` for two classes of one weight each, whose rows only need to be counted.
+
+    Both counts share a whole number, class 1 in its upper bits, so that one sum adds up both.
+    """
+    best, feature, cut = np.zeros(len(n)), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
+    t, flat, start = times[rows], codes.reshape(-1), rows * codes.shape[1]
+    one, bits, low = ones[rows], max(int(codes.max()), 1).bit_length(), int(t.max()).bit_length()
+    all_n = n.astype(np.int64) + (np.bincount(node, one, len(n)).astype(np.int64) << 26)
+    before, whole, place = np.cumsum(all_n) - all_n, all_s**2 / all_w, node << bits
+    few = len(n) << bits <= 4 * len(rows)  # then adding up the cells is quicker than sorting the rows
+    if few:
+        counts = (t + (one << 26)).astype(float)
+    else:  # a row's place, code, class and times in one number
+        each = np.arange(1 << low)
+        each, mark = np.r_[each, each + (each << 26)], t + ((one > 0) << low)
+        low += 1
+        kind = np.uint32 if len(n) << bits + low < 1 << 32 else np.uint64
+    # What each feature makes of a code.
+    seen = how.side(np.arange(1 << bits), np.arange(len(how.features))[:, None]).reshape(-1)
+    for f in tried.T:
+        code = flat.take(how.features[f, 0].take(node) + start)
+        code = seen.take((f << bits).take(node) + code) + place
+        if few:
+            sums = np.bincount(code, counts, len(n) << bits)
+            cell = np.flatnonzero(sums)
+            left, ends = sums.take(cell).astype(np.int64).cumsum(), slice(None, -1)
+            after = cell[1:]
+        else:
+            key = ((code << low) + mark).astype(kind)
+            key.sort()
+            cell = key >> low
+            ends = np.flatnonzero(cell[1:] != cell[:-1])
+            left, after = each.take(key & (1 << low) - 1).cumsum(), cell[ends + 1]
+        cell = cell[ends]
+        at = (cell >> bits).astype(np.int64)
+        left = left[ends] - before.take(at)
+        left_n, left_1 = left & (1 << 26) - 1, left >> 26
+        fits = np.flatnonzero((after >> bits == at) & (left_n >= how.least) & (n.take(at) - left_n >= how.least))
+        if not len(fits):
+            continue
+        at, left_1 = at.take(fits), left_1.take(fits)
+        left_s = left_1 * classes[1]
+        left_w = (left_n.take(fits) - left_1) * classes[0] + left_s
+        gain = left_s**2 / left_w + (all_s.take(at) - left_s)**2 / (all_w.take(at) - left_w) - whole.take(at)
+        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        top = np.maximum.reduceat(gain, first)
+        better = top > best.take(at.take(first))
+        hit = np.flatnonzero(gain == np.repeat(np.where(better, top, np.inf), np.diff(np.r_[first, len(at)])))
+        hit = hit[np.r_[True, at[hit[1:]] != at[hit[:-1]]][:len(hit)]]
+        own = at[hit]
+        best[own], feature[own], cut[own] = gain[hit], f[own], cell[fits[hit]] & (1 << bits) - 1
+    return best, feature, cut
+
+
 def _best_cuts(how: Growth, codes, target, weight, times, rows, node, all_w, all_s, n, tried) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every node's best gain, and its feature and the last code on the left."""
     best, feature, cut = np.zeros(len(n)), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
@@ -329,7 +405,9 @@ def fit_forest(rows: DataFrame, coding: Coding, how: Growth, trees: int, node_ro
 
     dealt = pa.schema([("tree", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("codes", "target", "weight", "times"))])
     parts = chunks.mapInArrow(deal, "tree int, part int, chunk long, codes binary, target binary, weight binary, times binary")
-    grown = parts.repartition(min(TASKS, trees * max(map(len, tops))), "tree", "part").groupBy("tree", "part").applyInArrow(finish, TREES)
+    # Small forests in few tasks: starting one takes as long as growing a small tree.
+    tasks = min(TASKS, trees * max(map(len, tops)), max(SCORE_GROUPS, trees * (size["rows"] or 0) // TASK_ROWS))
+    grown = parts.repartition(tasks, "tree", "part").groupBy("tree", "part").applyInArrow(finish, TREES)
     above = [(t, TOP, bytearray(top.tobytes()), gains[t].tolist()) for t, top in enumerate(tops)]
     return materialize(grown.unionByName(spark.createDataFrame(above, TREES)))
 

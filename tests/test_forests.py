@@ -61,3 +61,25 @@ def test_best_cut_of_each_node(nodes):
         assert found[0][k] == pytest.approx(max(best, 0), abs=1e-9)
         if best > 1e-9:
             assert gains[int(found[1][k]), int(found[2][k])] == pytest.approx(best)
+
+
+def test_counted_classes_give_the_same_trees(monkeypatch):
+    """Trees of classes of one weight each, grown from counts of rows, against those grown from sums of weights."""
+    rng = np.random.default_rng(6)
+    codes, times = rng.integers(0, 40, (3000, 4)).astype("u1"), rng.integers(1, 4, 3000)
+    codes[:, 3] %= 4
+    target = (codes[:, 0] + rng.integers(0, 40, 3000) > 40).astype(float)
+    weight = np.where(target == 1, 1.25, 0.75) * times
+    how = forests.Growth(np.array([(0, -1), (1, -1), (2, -1), *((3, k) for k in range(4))]), 3, 2, 30, 7)
+    assert forests._class_weights(target, weight, times).tolist() == [0.75, 1.25]
+    assert forests._class_weights(target, weight + target * codes[:, 1], times) is None
+    nodes, gains = forests.grow(how, codes, target, weight, times, (0, 0), 0)
+    monkeypatch.setattr(forests, "_class_weights", lambda *_: None)
+    same, other = forests.grow(how, codes, target, weight, times, (0, 0), 0)
+    assert len(nodes) > 500 and nodes.tolist() == same.tolist() and gains.tolist() == other.tolist()
+
+
+def test_small_forests_take_few_tasks(coded):
+    coding, rows = coded
+    trees = forests.fit_forest(rows, coding, forests.Growth(coding.features, 2, 2, 3, 7), 100)
+    assert trees.count() == 200 and trees.where("part >= 0").select(F.spark_partition_id()).distinct().count() <= forests.SCORE_GROUPS
