@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwise import config
-from panelwise.operators import evaluate, models
+from panelwise.operators import evaluate, labels, models
 from panelwise.plans import modelling
+from panelwise.session import side_by_side
 
 SMALL = config.ForestParams(num_trees=12)
 
@@ -118,3 +119,29 @@ def test_split_and_backtest(spark, sf001):
     assert set(tests) == {"logistic", "random_forest"}
     assert sum(tests["logistic"][c] for c in ("registros_treino", "registros_teste")) == sum(r["count"] for r in rows)
     assert tests["random_forest"]["roc_auc"] > 0.6
+
+
+def test_panel_is_scored_in_one_pass(spark):
+    """Labelled history and the latest year go through the model together, each with its own tag."""
+    kinds = {c: "double" if c in config.NUMERIC_COLUMNS else "string" for c in config.CANONICAL_COLUMNS} | {config.PERIOD: "int"}
+    silver = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in kinds.items()))
+    years = spark.createDataFrame([("RA-1", 2022), ("RA-1", 2023), ("RA-1", 2024)], "ra string, ano_referencia int")
+    silver = silver.unionByName(years, allowMissingColumns=True)
+    seen = []
+
+    class Half:
+        def score(self, rows):
+            seen.append(rows.count())
+            return rows.selectExpr("*", "0.5D AS score_risco", "0.4D AS threshold_modelo", "1 AS pred_risco_threshold", "50D AS score_risco_pct")
+
+    gold = labels.deterioration_label(silver.fillna(5.0)).select(*labels.GOLD_COLUMNS)
+    scored = modelling.score_panel(Half(), silver, gold)
+    assert seen == [3] and scored.columns == modelling.SCORED_COLUMNS
+    assert {(r["ano_referencia"], r["tipo_base_score"]) for r in scored.collect()} == {
+        (2022, config.SCORED_HISTORY_TAG), (2023, config.SCORED_HISTORY_TAG), (2024, config.SCORED_APPLICATION_TAG)}
+
+
+def test_side_by_side_keeps_the_order_of_jobs(spark):
+    assert side_by_side(spark, *[lambda k=k: spark.range(k).count() for k in (5, 3, 8)]) == [5, 3, 8]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
