@@ -127,11 +127,14 @@ def _with_totals(cum: DataFrame, totals: DataFrame) -> DataFrame:
 
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Share of (positive, negative) pairs ranked correctly, ties counting half."""
-    cum = _with_totals(cumulative_by_score(df, label, score), class_totals(df, label))
+    return _roc_auc(cumulative_by_score(df, label, score), class_totals(df, label))
+
+
+def _roc_auc(cumulative: DataFrame, totals: DataFrame) -> DataFrame:
+    cum = _with_totals(cumulative, totals)
     # Negatives strictly below s = N - fp(s).
     contrib = F.col("pos").cast("double") * ((F.col("N") - F.col("fp")) + 0.5 * F.col("neg"))
     agg = cum.agg(F.sum(contrib).alias("_s"), F.first("P").alias("P"), F.first("N").alias("N"))
-    totals = class_totals(df, label)
     res = totals.withColumn("_j", F.lit(1)).join(agg.select("_s").withColumn("_j", F.lit(1)), "_j", "left")
     return res.select(
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_s") / F.col("P").cast("double") / F.col("N")).alias("roc_auc"),
@@ -141,10 +144,13 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFr
 
 def average_precision(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Sum over distinct thresholds (descending) of recall step x precision."""
-    cum = _with_totals(cumulative_by_score(df, label, score), class_totals(df, label))
+    return _average_precision(cumulative_by_score(df, label, score), class_totals(df, label))
+
+
+def _average_precision(cumulative: DataFrame, totals: DataFrame) -> DataFrame:
+    cum = _with_totals(cumulative, totals)
     step = (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
     agg = cum.agg(F.sum(step).alias("_ap"))
-    totals = class_totals(df, label)
     res = totals.withColumn("_j", F.lit(1)).join(agg.withColumn("_j", F.lit(1)), "_j", "left")
     return res.select(F.when(F.col("P") > 0, F.coalesce(F.col("_ap"), F.lit(0.0))).alias("average_precision"))
 
@@ -172,8 +178,10 @@ def binary_metrics(df: DataFrame, threshold: float = 0.5, label: str = "label",
     precision, recall, f1, accuracy = _metrics_from_counts(tn, fp, fn, tp)
     m = c.select(accuracy.alias("accuracy"), precision.alias("precision"), recall.alias("recall"),
                  f1.alias("f1"), (tp + fp).cast("long").alias("flagged"), F.lit(1).alias("_j"))
-    auc = roc_auc(df, label, score).select("roc_auc", F.lit(1).alias("_j"))
-    ap = average_precision(df, label, score).select(F.col("average_precision").alias("pr_auc"), F.lit(1).alias("_j"))
+    # Both areas read the same running counts.
+    cumulative, totals = cumulative_by_score(df, label, score), class_totals(df, label)
+    auc = _roc_auc(cumulative, totals).select("roc_auc", F.lit(1).alias("_j"))
+    ap = _average_precision(cumulative, totals).select(F.col("average_precision").alias("pr_auc"), F.lit(1).alias("_j"))
     return m.join(auc, "_j").join(ap, "_j").select(
         "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "flagged"
     )
